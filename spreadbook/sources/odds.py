@@ -62,9 +62,14 @@ def _explode_quotes(parsed: DataFrame, cfg: LakeConfig | None) -> DataFrame:
     return with_market.select("*", F.posexplode("m.outcomes").alias("outcome_pos", "o"))
 
 
-def flatten_odds(snapshots: DataFrame) -> DataFrame:
-    """Every good snapshot once, one row per bookmaker, market and outcome."""
-    q = _explode_quotes(parse_snapshot(unique_snapshots(snapshots)), None)
+def flatten_odds(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Every good snapshot once, one row per bookmaker, market and outcome.
+
+    Works on a batch or a stream; on a stream the de-duplication by snapshot id is
+    stateful, so a snapshot delivered again in a later micro-batch adds nothing.
+    """
+    source = unique_snapshots(snapshots) if dedupe else snapshots
+    q = _explode_quotes(parse_snapshot(source), None)
     return q.select(
         "snapshot_id", "sport_key", "event_id",
         F.col("j.data.id").alias("payload_event_id"), "captured_at",
