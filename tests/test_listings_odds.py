@@ -1,3 +1,4 @@
+# Listings, events and odds snapshots below are made up for the tests.
 import datetime as dt
 import json
 
