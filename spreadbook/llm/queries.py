@@ -12,9 +12,11 @@ from spreadbook.llm.language_id import identify_language, language_profiles
 from spreadbook.llm.line_dedup import drop_recurring_lines
 from spreadbook.llm.near_duplicates import near_duplicates
 from spreadbook.llm.packing import pack, tokenised_pieces
+from spreadbook.llm.quality_classifier import score_quality
 from spreadbook.llm.storage import stored
 from spreadbook.llm.token_counts import count_tokens
 from spreadbook.llm.top_k_search import top_k
+from spreadbook.llm.toxicity import score_toxicity
 from spreadbook.llm.url_filters import Rule, judge_urls
 
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"),
@@ -42,6 +44,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels of four fifths of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold(5) == 0)
+    return score_toxicity(docs, table(spark, root, "labels"), docs.where("not held_out"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from labels of four fifths of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold(5) == 0)
+    return score_quality(docs, table(spark, root, "labels"), docs.where("not held_out"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces placed in sequences of 2048 tokens."""
     return pack(tokenised_pieces(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")))
