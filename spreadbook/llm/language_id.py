@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import bounded_runs
+
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -35,6 +37,12 @@ def ranked(text: str | None, size: int = PROFILE_SIZE) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
+def added(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of two tables of sorted codes and their counts."""
+    codes, at = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([a[1], b[1]]), len(codes)).astype(np.int64)
+
+
 def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
                       size: int = PROFILE_SIZE) -> DataFrame:
     """The ``size`` most frequent n-grams of each language: ``lang``, ``gram``, ``place`` from 0.
@@ -42,10 +50,15 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
     Counts run over all given documents. Rows without a language are left out.
     """
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for frame in frames:
             for language, texts in frame.groupby("lang")["text"]:
-                codes, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": language, "gram": codes, "n": counts.astype(np.int64)})
+                texts = list(texts)
+                for run in bounded_runs(texts):
+                    found = np.unique(np.concatenate([grams(t) for t in texts[run]]), return_counts=True)
+                    totals[language] = added(totals[language], found) if language in totals else found
+        for language, (codes, counts) in totals.items():
+            yield pd.DataFrame({"lang": language, "gram": codes, "n": counts})
 
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     total = (labelled.mapInPandas(counted, "lang string, gram long, n long")

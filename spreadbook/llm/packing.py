@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import bounded_runs
 from spreadbook.llm.storage import stored
 
 SEQUENCE = 2048
@@ -72,9 +73,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE,
         known = token_ids(tokenizer_path)
         for frame in frames:
             rows = []
-            for begin in range(0, len(frame), 512):
-                part = frame.iloc[begin:begin + 512]
-                for doc_id, ids in zip(part["doc_id"], known.of([t or "" for t in part["text"]])):
+            texts = [t or "" for t in frame["text"]]
+            for run in bounded_runs(texts):
+                for doc_id, ids in zip(frame["doc_id"][run], known.of(texts[run])):
                     ids += end
                     total = len(ids) // 4
                     cuts = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]

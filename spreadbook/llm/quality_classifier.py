@@ -7,11 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import bounded_runs
 from spreadbook.llm.training import Adam, labelled_sample, sigmoid
 
 FILTERS, WIDTH = 8, 6
 HALF_CHUNK = 256
-BATCH_BYTES = 1 << 20
 
 
 def byte_kinds() -> np.ndarray:
@@ -71,16 +71,11 @@ class ByteNetwork:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability of label 1 for each whole text, in batches of bounded size."""
-        found, start = [], 0
-        while start < len(texts):
-            stop, size = start, 0
-            while stop < len(texts) and (stop == start or size + len(texts[stop] or "") < BATCH_BYTES):
-                size += len(texts[stop] or "")
-                stop += 1
-            inputs = self.pooled(*self.laid_out(texts[start:stop]))[2]
+        found = [np.empty(0)]
+        for run in bounded_runs(texts):
+            inputs = self.pooled(*self.laid_out(texts[run]))[2]
             found.append(sigmoid(inputs @ self.weights["out"] + self.weights["bias"]))
-            start = stop
-        return np.concatenate(found) if found else np.empty(0)
+        return np.concatenate(found)
 
     def gradients(self, texts: list[str], labels: np.ndarray, weights: np.ndarray, decay: float = 1e-3) -> dict[str, np.ndarray]:
         codes, starts = self.laid_out(texts)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-BATCH_BYTES = 1 << 20
+from spreadbook.llm.batches import bounded_runs
+
 KNOWN_WORDS = 300_000
 SPACES = str.maketrans("\n\t\r", "   ")
 
@@ -42,36 +43,25 @@ def known_words(path: str) -> dict[str, int]:
     return {}
 
 
-def balanced(texts: list[str], batch_bytes: int = BATCH_BYTES):
-    """Consecutive runs of ``texts`` of about ``batch_bytes`` characters each."""
-    run, size = [], 0
-    for text in texts:
-        if run and size + len(text) > batch_bytes:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
-
-
 def text_lengths(texts: list[str | None], path: str, split_words: bool) -> list[int]:
     """Token counts of ``texts``; null counts 0.
 
     With ``split_words`` every text is cut at white space and each distinct word
     is encoded once. Recent words stay known to the worker up to a fixed number.
     """
-    encode = batch_encoder(path)
-    if not split_words:
-        return [n for run in balanced([t or "" for t in texts]) for n in encode(run)]
-    known = known_words(path)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    cut = [(t or "").translate(SPACES).split(" ") for t in texts]
-    new = list({word for words in cut for word in words}.difference(known))
-    for run in balanced(new):
-        known.update(zip(run, encode(run)))
-    return [sum(map(known.__getitem__, words)) for words in cut]
+    encode, known, found = batch_encoder(path), known_words(path), []
+    for run in bounded_runs(texts):
+        part = [t or "" for t in texts[run]]
+        if not split_words:
+            found += encode(part)
+            continue
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        cut = [text.translate(SPACES).split(" ") for text in part]
+        new = list({word for words in cut for word in words}.difference(known))
+        known.update(zip(new, encode(new)))
+        found += [sum(map(known.__getitem__, words)) for words in cut]
+    return found
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", max_tokens: int = 2048,

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import bounded_runs
 from spreadbook.llm.near_duplicates import mixed
 from spreadbook.llm.training import Adam, labelled_sample, sigmoid
 
@@ -231,7 +232,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train_on: DataFrame, thre
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([model.scores(list(texts[at:at + 500])) for at in range(0, len(texts), 500)]))
+        return pd.Series(np.concatenate([np.empty(0), *(model.scores(list(texts[run])) for run in bounded_runs(texts))]))
 
     others = [c for c in docs.columns if c not in ("text", "score", "predicted")]
     return docs.select(*others, scored("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
