@@ -2,41 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadbook.llm.storage import small_side, stored
 
 VARIABLE = "<*>"
-WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+DIGIT = re.compile(r"\d")
 LINE_KEYS = ["leaf", "line"]
 
 
-def template_lines(text: Column) -> Column:
-    """The lines of ``text``, with every token that holds a digit replaced by a placeholder."""
-    return F.split(F.regexp_replace(text, WITH_DIGIT, VARIABLE), "\n")
+def template_tokens(line: str) -> list[str]:
+    """The words of a line, with a placeholder for each that holds a digit."""
+    words = line.split()
+    return [VARIABLE if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
+
+
+def signed_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def in_tree(line: Column, depth: int) -> list[Column]:
-    """Place of a line in the tree: its tokens, the hash of its leaf and its own hash.
+def lines_in_tree(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
+    """Each line's place in the tree: ``doc_id``, its position ``at``, the hash of its leaf and its own hash ``line``.
 
     The path to a leaf is the number of tokens, then the first ``depth`` tokens.
     """
-    tokens = F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
-    return [tokens.alias("tokens"), F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
-            F.xxhash64(tokens).alias("line")]
+    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                for at, line in enumerate(text.split("\n")):
+                    tokens = template_tokens(line)
+                    if len(tokens) >= min_tokens:
+                        leaf = signed_hash(f"{len(tokens)} {' '.join(tokens[:depth])}")
+                        rows.append((doc_id, at, leaf, signed_hash(" ".join(tokens))))
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "leaf", "line"])
+
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    return named.mapInPandas(placed, "doc_id long, at int, leaf long, line long")
+
+
+def with_tokens(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``lines`` plus their ``tokens``, read from the document and position in ``example``."""
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            tokens = [template_tokens(text) for text in frame.pop("text")]
+            yield frame.assign(tokens=tokens)
+
+    at = lines.select(*LINE_KEYS, "n_docs", "example.*")
+    found = docs.select("doc_id", "text").join(small_side(at), "doc_id").select(
+        *LINE_KEYS, "n_docs", F.get(F.split("text", "\n"), F.col("at")).alias("text"))
+    return found.mapInPandas(read, "leaf long, line long, n_docs long, tokens array<string>").dropDuplicates(LINE_KEYS)
 
 
 def leaf_templates(lines: DataFrame, depth: int, constant_share: float) -> DataFrame:
-    """One template a leaf, for leaves with several lines: ``leaf`` and the map ``constants`` from position to token.
+    """One template a leaf: ``leaf`` and the map ``constants`` from position to token.
 
     A position is constant if one token holds it in at least ``constant_share`` of
     the leaf's lines, weighted by their documents. A template needs constants in at
     least half of the positions after the first ``depth``.
     """
-    several = (lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.sum("n_docs").alias("total"))
-               .where("n_lines > 1"))
-    tokens = (lines.join(several, "leaf")
+    total = lines.groupBy("leaf").agg(F.sum("n_docs").alias("total"))
+    tokens = (lines.join(total, "leaf")
               .select("leaf", "total", "n_docs", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
               .groupBy("leaf", "at", "token", "total", "n").agg(F.sum("n_docs").alias("docs")))
     constants = (tokens.where(F.col("docs") >= constant_share * F.col("total")).groupBy("leaf", "n")
@@ -53,27 +85,22 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, dep
     else it is a template of its own. A template found in ``min_docs`` documents or
     more stays in the one with the smallest id and is dropped from the others.
     """
-    texts = docs.select("doc_id", template_lines(F.col("text")).alias("lines")).where("doc_id is not null")
-    long_enough = F.size("tokens") >= min_tokens
-    each = (texts.select("doc_id", F.explode(F.array_distinct("lines")).alias("text"))
-            .select("doc_id", *in_tree(F.col("text"), depth)).where(long_enough))
-    busy = stored(each.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").count()
-                  .where(F.col("count") >= min_docs).select("leaf"), "busy-leaves")
-    busy = small_side(busy)
-    lines = stored(each.join(busy, "leaf").groupBy(*LINE_KEYS)
-                   .agg(F.first("tokens").alias("tokens"), F.count("*").alias("n_docs")), "busy-lines")
-    templates = leaf_templates(lines, depth, constant_share)
+    placed = stored(lines_in_tree(docs, min_tokens, depth), "placed-lines")
+    lines = stored(placed.groupBy(*LINE_KEYS, "doc_id").agg(F.min("at").alias("at")).groupBy(*LINE_KEYS)
+                   .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "at")).alias("example")), "distinct-lines")
+    varied = (lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.sum("n_docs").alias("total"))
+              .where((F.col("n_lines") > 1) & (F.col("total") >= min_docs)).select("leaf"))
+    read = stored(with_tokens(stored(lines.join(varied, "leaf"), "varied-lines"), docs), "varied-line-tokens")
     fits = F.forall(F.map_entries("constants"), lambda c: F.get("tokens", c["key"]) == c["value"])
-    named = lines.join(templates, "leaf", "left").select(
-        *LINE_KEYS, F.when(F.col("constants").isNotNull() & fits, F.lit(0)).otherwise(F.col("line")).alias("template"))
-    named = small_side(stored(named, "line-templates"))
-    placed = stored(texts.select("doc_id", F.posexplode("lines").alias("at", "text"))
-                    .select("doc_id", "at", *in_tree(F.col("text"), depth)).where(long_enough).drop("tokens")
-                    .join(named, LINE_KEYS).select("doc_id", "at", "leaf", "template"), "placed-lines")
-    recurring = (placed.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
+    varying = (read.join(leaf_templates(read, depth, constant_share), "leaf").where(fits)
+               .select(*LINE_KEYS, F.lit(0).cast("long").alias("template")))
+    named = (lines.where(F.col("n_docs") >= min_docs).select(*LINE_KEYS, F.col("line").alias("template"))
+             .unionByName(varying).groupBy(*LINE_KEYS).agg(F.min_by("template", F.abs("template")).alias("template")))
+    known = stored(placed.join(small_side(stored(named, "line-templates")), LINE_KEYS), "recurring-lines")
+    recurring = (known.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
                  .groupBy("leaf", "template").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
                  .where(F.col("n_docs") >= min_docs))
-    return placed.join(recurring, ["leaf", "template"]).where("doc_id <> first_doc").select("doc_id", "at")
+    return known.join(recurring, ["leaf", "template"]).where("doc_id <> first_doc").select("doc_id", "at")
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:

@@ -16,6 +16,7 @@ from spreadbook.llm.storage import small_side, stored
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 5
 VALUES = CHUNKS * CHUNK
+SKETCH = 16
 KNOWN_WORDS = 300_000
 RANDOM = np.random.default_rng(20_011)
 FLIPS = RANDOM.integers(0, 1 << 64, VALUES, np.uint64)[:, None]
@@ -63,6 +64,15 @@ def signature(codes: np.ndarray) -> bytes:
     return (least & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
+def sketch(codes: np.ndarray) -> list[int]:
+    """1024 bits as 16 numbers: whether an odd number of the set's hashes fall on each bit.
+
+    Two sketches differ in no more bits than the sets have elements that are not in both.
+    """
+    odd = np.bincount((codes >> np.uint64(20)) % np.uint64(64 * SKETCH), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def chunk_keys(signatures: pd.Series) -> np.ndarray:
     """Keys of each signature, one row a signature: every chunk with each one of its values left out.
 
@@ -80,29 +90,28 @@ def chunk_keys(signatures: pd.Series) -> np.ndarray:
 
 
 def shingled(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set and its signature."""
+    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set, its signature and its sketch."""
     def described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 codes = shingles(text)
                 turned = mixed(codes ^ FLIPS[0])
-                rows.append((doc_id, len(codes), codes.sum().astype(np.int64), turned.sum().astype(np.int64), signature(codes)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key_1", "key_2", "signature"])
+                rows.append((doc_id, len(codes), codes.sum().astype(np.int64), turned.sum().astype(np.int64), signature(codes), sketch(codes)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key_1", "key_2", "signature", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        described, "doc_id long, n_shingles long, key_1 long, key_2 long, signature binary")
+        described, "doc_id long, n_shingles long, key_1 long, key_2 long, signature binary, sketch array<long>")
 
 
 def bucket_entries(classes: DataFrame) -> DataFrame:
-    """``key``, ``id``, ``n``: the chunk keys of each class of equal sets."""
+    """``key`` and ``id``: the chunk keys of each class of equal sets."""
     def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys = chunk_keys(frame["signature"])
-            yield pd.DataFrame({"key": keys.ravel(), "id": frame["id"].to_numpy().repeat(VALUES),
-                                "n": frame["n"].to_numpy().repeat(VALUES)})
+            yield pd.DataFrame({"key": keys.ravel(), "id": frame["id"].to_numpy().repeat(VALUES)})
 
-    return classes.select("id", "n", "signature").mapInPandas(keyed, "key long, id long, n long")
+    return classes.select("id", "signature").mapInPandas(keyed, "key long, id long")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -144,12 +153,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = stored(shingled(docs), "shingled")
     unnamed = rows.where("doc_id is null").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"),
                                                   F.lit(True).alias("kept"))
-    details = F.max(F.struct("n_shingles", "key_1", "key_2", "signature")).alias("set")
+    details = F.max(F.struct("n_shingles", "key_1", "key_2", "signature", "sketch")).alias("set")
     rows = rows.where("doc_id is not null").groupBy("doc_id").agg(details).select("doc_id", "set.*")
     same = ["key_1", "key_2", "n_shingles"]
     classes = stored(rows.where("n_shingles > 0").groupBy(*same)
-                     .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-                     .select(*same, F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("n"), "first.signature"),
+                     .agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("first"))
+                     .select(*same, F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("n"), "first.signature", "first.sketch"),
                      "shingle-classes")
     entries = bucket_entries(classes)
     shared = entries.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
@@ -158,7 +167,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     stars = stored(entries.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "star-pairs")
     links = stored(similar(stars, named, percent), "star-links")
     parts = connected_components(links)
-    apart = stored(pairs_apart(entries, parts, percent).join(stars, ["a", "b"], "left_anti"), "pairs-apart")
+    apart = stored(pairs_apart(entries, classes, parts, percent).join(stars, ["a", "b"], "left_anti"), "pairs-apart")
     links = links.unionByName(similar(apart, named, percent))
     parts = connected_components(links)
 
@@ -168,19 +177,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                         (F.col("doc_id") == F.col("component_id")).alias("kept")).unionByName(unnamed)
 
 
-def pairs_apart(entries: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) that share a chunk, are in different ``parts`` and near enough in size.
+def pairs_apart(entries: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) that share a chunk, are in different ``parts`` and may be similar enough.
+
+    Two sets of that similarity have at most a certain number of elements that are not
+    in both. Sketches that differ in more bits rule a pair out for certain.
 
     In each bucket the largest part is not paired with itself, so a large group that
     is already joined costs only its few outsiders times its size.
     """
-    placed = entries.join(parts, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("part"))
+    placed = entries.join(parts, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("key", "part").count()
     main = (sizes.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    placed = stored(placed.join(main, "key"), "chunks-apart")
+    placed = stored(placed.join(main, "key").join(classes.select("id", "n", "sketch"), "id"), "chunks-apart")
     a, b = placed.where("part <> main").alias("a"), placed.alias("b")
-    near = (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+    differ = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH))
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
     once = (F.col("b.part") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & near & once)
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -14,49 +13,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadbook.llm.batches import bounded_runs
 from spreadbook.llm.storage import stored
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
-KNOWN_UNITS = 300_000
 RANKED_ROWS = 100_000
-UNITS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
-
-
-class TokenIds(dict):
-    """Little-endian 32-bit token ids of text units, each encoded once while it is remembered."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts.
-
-        Texts are cut where white space follows another character; byte-level BPE
-        always splits there. Texts with rarer white space are encoded in one piece.
-        """
-        if len(self) > KNOWN_UNITS:
-            self.clear()
-        cut = [[text] if OTHER_SPACE.search(text) else UNITS.findall(text) for text in texts]
-        new = list({unit for units in cut for unit in units}.difference(self))
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            for unit, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[unit] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, units)) for units in cut]
+END_OF_TEXT = "<|endoftext|>"
+# The split pattern published with the byte-level vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def token_ids(path: str) -> TokenIds:
-    return TokenIds(path)
+def byte_encoding(path: str):
+    """The byte-level vocabulary at ``path`` (tiktoken's format), with its end-of-text token."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -64,24 +38,23 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE,
 
     A document's ids end with id 0. Longer ones are cut so that only the first piece
     is shorter than ``size``. ``with_ids`` adds ``ids``, the piece's little-endian 32-bit
-    ids. A null text counts as empty: one piece with the end id alone.
+    ids. ``tokenizer_path`` is a byte-level vocabulary in tiktoken's format, whose end-of-text
+    string counts as its special token inside texts. A null text counts as empty: one piece with the end id alone.
     """
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = token_ids(tokenizer_path)
+        encode = byte_encoding(tokenizer_path).encode_to_numpy
         for frame in frames:
             rows = []
-            texts = [t or "" for t in frame["text"]]
-            for run in bounded_runs(texts):
-                for doc_id, ids in zip(frame["doc_id"][run], known.of(texts[run])):
-                    ids += end
-                    total = len(ids) // 4
-                    cuts = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]
-                    for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                        own = ids[4 * start:4 * stop]
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own)[:len(columns)])
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                total = len(ids) // 4
+                cuts = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]
+                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                    own = ids[4 * start:4 * stop]
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own)[:len(columns)])
             yield pd.DataFrame(rows, columns=columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids

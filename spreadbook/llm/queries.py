@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces placed in sequences of 2048 tokens."""
-    return pack(tokenised_pieces(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")))
+    return pack(tokenised_pieces(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
