@@ -40,12 +40,15 @@ class ByteNetwork:
                         "out": np.zeros(2 * FILTERS), "bias": np.zeros(1)}
 
     def laid_out(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all texts, each filled up with zeros to whole halves, and the first half of each text."""
-        halves, parts = [], []
+        """Bytes of all texts and the first half of each text.
+
+        Each text stands between zeros and fills whole halves, so no filter sees two texts.
+        """
+        halves, parts, margin = [], [], np.zeros(WIDTH - 1, np.uint8)
         for text in texts:
             raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-            halves.append(max(-(-len(raw) // HALF_CHUNK), 1))
-            parts += [raw, np.zeros(halves[-1] * HALF_CHUNK - len(raw), np.uint8)]
+            halves.append(-(-(len(raw) + len(margin)) // HALF_CHUNK))
+            parts += [margin, raw, np.zeros(halves[-1] * HALF_CHUNK - len(raw) - len(margin), np.uint8)]
         return np.concatenate([*parts, np.zeros(WIDTH, np.uint8)]), np.concatenate([[0], np.cumsum(halves)])[:-1]
 
     def pooled(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
