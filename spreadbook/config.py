@@ -19,7 +19,7 @@ class LakeConfig:
     narrow_minutes: int = 10
     wide_minutes: int = 100
     # Odds history begins here; score kickoffs before it are not probed.
-    odds_coverage_start: dt.datetime = dt.datetime(2020, 6, 6)
+    odds_coverage_start: dt.datetime = dt.datetime(2020, 6, 6, tzinfo=dt.timezone.utc)
     # Score pages give US Eastern wall times.
     page_time_zone: str = "America/New_York"
     # Months whose games belong to the previous season.

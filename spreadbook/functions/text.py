@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
-# Named HTML entities decoded in page cells, with their characters.
-# '&amp;' is decoded last so that an escaped entity stays literal text.
-NAMED_ENTITIES = (
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-)
+# Characters of the standard named references; a fixed space counts as a space.
+NAMED_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"nbsp": " ", "apos": "'"}
+REFERENCE_OR_TEXT = r"&#?[0-9A-Za-z]+;|&|[^&]+"
 
 
 def iso_utc(ts: Column) -> Column:
@@ -28,32 +24,29 @@ def parse_utc(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def _decode_code_points(text: Column, pattern: str, radix: int) -> Column:
-    """Replace numeric character references by their characters."""
-    refs = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-
-    def step(acc: Column, ref: Column) -> Column:
-        digits = F.regexp_extract(ref, pattern, 1)
-        code = F.conv(digits, radix, 16) if radix != 16 else F.upper(digits)
-        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        return F.replace(acc, ref, char)
+def decode_entities(text: Column) -> Column:
+    """Decode HTML character references, decimal, hexadecimal and named, in one pass.
 
-    return F.when(text.contains("&#"), F.aggregate(refs, text, step)).otherwise(text)
+    An escaped reference such as ``&amp;lt;`` becomes the text ``&lt;``; unknown names stay.
+    """
+    names = F.create_map(*[F.lit(part) for pair in NAMED_CHARACTERS.items() for part in pair])
 
+    def decoded(piece: Column) -> Column:
+        number = F.regexp_extract(piece, r"^&#([0-9]{1,7});$", 1)
+        digits = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+        code = F.when(number != "", F.conv(number, 10, 16)).when(digits != "", F.upper(digits))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        named = F.try_element_at(names, F.regexp_extract(piece, r"^&([0-9A-Za-z]+);$", 1))
+        return F.when(piece.startswith("&"), F.coalesce(char, named, piece)).otherwise(piece)
 
-def decode_entities(text: Column) -> Column:
-    """Decode HTML character references: decimal, hexadecimal and common named ones."""
-    out = _decode_code_points(text, r"&#([0-9]{1,7});", 10)
-    out = _decode_code_points(out, r"&#[xX]([0-9a-fA-F]{1,6});", 16)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    pieces = F.regexp_extract_all(text, F.lit(REFERENCE_OR_TEXT), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
 def clean_cell(raw: Column) -> Column:
     """Cell text: inner tags stripped, entities decoded, trimmed, empty as null."""
     no_tags = F.regexp_replace(raw, r"<[^>]*>", "")
-    return F.nullif(F.trim(decode_entities(no_tags)), F.lit(""))
+    return F.nullif(F.regexp_replace(decode_entities(no_tags), r"^\s+|\s+$", ""), F.lit(""))
 
 
 def is_json_array(text: Column) -> Column:

@@ -267,25 +267,15 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
     return model.standardize(lake.examples, lake.cfg)
 
 
-_FITTED: dict[tuple, model.CoverModel] = {}
-
-
-def _cover_model(spark: SparkSession, root: str, c_grid=None) -> model.CoverModel:
-    """The fitted cover model of a landed root, fitted once per session and grid.
-
-    Its examples and fitting rows are checkpointed in the session's checkpoint
-    directory, so later queries of the same session reuse the fit.
-    """
-    key = (spark.sparkContext.applicationId, root, tuple(c_grid or ()))
-    if key not in _FITTED:
-        work_root(spark)
-        lake = Lake(spark, root)
-        _FITTED[key] = model.CoverModel(spark, lake.examples, lake.cfg, c_grid)
-    return _FITTED[key]
+def _cover_model(spark: SparkSession, root: str, **options) -> model.CoverModel:
+    """The cover model fitted to the landed tables as they are now."""
+    work_root(spark)
+    lake = Lake(spark, root)
+    return model.CoverModel(spark, lake.examples, lake.cfg, **options)
 
 
 def linear_svm(spark: SparkSession, root: str) -> DataFrame:
-    return _cover_model(spark, root, (1.0,)).coefficients(1.0)
+    return _cover_model(spark, root, c_grid=(1.0,), seasons_left_out=False).coefficients(1.0)
 
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:

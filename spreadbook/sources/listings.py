@@ -116,10 +116,14 @@ def asof_capture(probes: DataFrame, captures: DataFrame) -> DataFrame:
         .where(F.col("listing_captured_at").isNotNull()))
 
 
-def _tiered_matches(starts: DataFrame, listed: DataFrame, cfg: LakeConfig) -> DataFrame:
-    """Listed events of each probe's listing within the narrow window, else the wide one."""
+def _tiered_matches(starts: DataFrame, listings: DataFrame, cfg: LakeConfig) -> DataFrame:
+    """Listed events of each probe's listing within the narrow window, else the wide one.
+
+    The listing in force is the latest one captured, even if it lists no event.
+    """
+    listed = flatten_events(listings)
     probes = starts.select("sport_key", F.col("kickoff_datetime").alias("probe"))
-    chosen = asof_capture(probes, listed.select("sport_key", "captured_at"))
+    chosen = asof_capture(probes, listings.select("sport_key", "captured_at"))
     width = cfg.wide_minutes * 60
     probe_side = chosen.withColumn(
         "bucket", F.explode(F.sequence(
@@ -145,7 +149,7 @@ def _tiered_matches(starts: DataFrame, listed: DataFrame, cfg: LakeConfig) -> Da
 def match_events_tolerant(starts: DataFrame, listings: DataFrame,
                           cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (sport_key, probe, event id) found by the narrow-then-wide match."""
-    m = _tiered_matches(starts, flatten_events(listings), cfg)
+    m = _tiered_matches(starts, listings, cfg)
     first = F.min(F.struct("commence_time", "home_team", "away_team", "tier"))
     return (
         m.groupBy("sport_key", "probe", "id")
@@ -163,7 +167,7 @@ BRONZE_EVENT_COLUMNS = (
 def ingest_event_listings(starts: DataFrame, listings: DataFrame,
                           cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bronze events: tolerant matches, keeping each event's latest probe only."""
-    m = _tiered_matches(starts, flatten_events(listings), cfg)
+    m = _tiered_matches(starts, listings, cfg)
     narrow = F.col("tier") == "narrow"
     half = F.when(narrow, _minutes(cfg.narrow_minutes)).otherwise(_minutes(cfg.wide_minutes))
     rows = m.select(

@@ -23,17 +23,22 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def read_landed_stream(spark: SparkSession, root: str, table: str,
                        max_files: int | None = None) -> DataFrame:
-    """A stream of one landed table's files under ``root`` (``{table}*.parquet``)."""
+    """A stream of one landed table: the files in its folder ``{table}.parquet``, or the
+    files of that name (``{table}*.parquet``) if it is not a folder."""
     use_utc(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith(
             "HDFSBackedStateStoreProvider"):
         # De-duplication state grows with the landed ids; keep it off the heap.
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = (spark.readStream.schema(LANDED_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    folder = f"{root.rstrip('/')}/{table}.parquet"
+    files = spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{root.rstrip('/')}/{table}*.parquet").inputFiles()
+    in_folder = any(f.rsplit("/", 1)[0].endswith(f"/{table}.parquet") for f in files)
+    reader = spark.readStream.schema(LANDED_SCHEMAS[table])
+    if not in_folder:
+        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(folder if in_folder else root)
 
 
 def _run(query) -> None:

@@ -131,3 +131,21 @@ def test_asof_snapshot_choice_and_error_rows(spark):
     day0 = hist.where((F.col("event_id") == "e") & (F.col("days_back") == 0)).collect()
     assert len(day0) == 6 and {r["bookmaker_key"] for r in day0} == {"kestrel"}
     assert all(r["event_id"] == "e" for r in day0)
+
+
+def test_an_empty_latest_listing_is_the_one_in_force(spark):
+    import datetime as dt
+
+    from spreadbook.sources.landed import LANDED_SCHEMAS
+    from spreadbook.sources.listings import match_events_tolerant
+
+    kickoff = dt.datetime(2021, 9, 12, 17)
+    event = ('{"id": "e", "sport_key": "lg", "sport_title": "", "commence_time": "2021-09-12T17:00:00Z", '
+             '"home_team": "H", "away_team": "A"}')
+    body = '{{"timestamp": "2021-09-12T12:00:00Z", "previous_timestamp": null, "next_timestamp": null, "data": [{}]}}'
+    early, late = dt.datetime(2021, 9, 12, 12), dt.datetime(2021, 9, 12, 16)
+    rows = [(1, "lg", early, early, body.format(event)), (2, "lg", late, late, body.format(""))]
+    starts = spark.createDataFrame([("lg", kickoff)], "sport_key string, kickoff_datetime timestamp")
+    listings = spark.createDataFrame(rows, LANDED_SCHEMAS["event_listings"])
+    assert match_events_tolerant(starts, listings).count() == 0
+    assert match_events_tolerant(starts, listings.where("listing_id = 1")).count() == 1

@@ -63,3 +63,15 @@ def test_replace_groups_deletes_and_is_idempotent(spark):
     gone = spark.createDataFrame([("a",)], "k string")
     replace_groups(spark, path, rows.limit(0), ["k"], gone)
     assert sorted(map(tuple, read_table(spark, path).collect())) == [("b", 2)]
+
+
+def test_a_table_stored_as_a_folder_streams_the_same(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="sink-")
+    rows = [(i, "lg", "e", T(2021, 9, i), T(2021, 9, i), body(-3.0, T(2021, 9, i))) for i in range(1, 5)]
+    frame = spark.createDataFrame(rows, LANDED_SCHEMAS["odds_snapshots"])
+    frame.repartition(3).write.parquet(f"{landing}/odds_snapshots.parquet")
+    stream = streams.read_landed_stream(spark, landing, "odds_snapshots")
+    streams.append_flattened(stream, f"{out}/q", f"{out}/ck", odds.flatten_odds)
+    assert spark.read.parquet(f"{out}/q").select("snapshot_id").distinct().count() == 4
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
