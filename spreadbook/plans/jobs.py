@@ -295,8 +295,20 @@ def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.auc_by(preds, ["sport_key"], label="trues", score="margin")
 
 
+def _holdout_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated holdout probabilities as ``score`` with their ``label``."""
+    found = _cover_model(spark, root).predict_probability().where("probability is not null")
+    return found.select("sport_key", F.col("trues").alias("label"), F.col("probability").alias("score"))
+
+
 def holdout_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    preds = _cover_model(spark, root).predict_probability().select(
-        "sport_key", F.col("trues").alias("label"), F.col("probability").alias("score"))
-    return evaluation.threshold_sweep(preds)
+    return evaluation.threshold_sweep(_holdout_scores(spark, root))
+
+
+def holdout_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.roc_curve(_holdout_scores(spark, root).checkpoint(eager=True))
+
 
+def holdout_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    found = evaluation.score_histogram(_holdout_scores(spark, root).checkpoint(eager=True))
+    return found.withColumnRenamed("label", "trues")
