@@ -161,19 +161,16 @@ def threshold_sweep(scored: DataFrame, keys: list[str] | None = None, steps: int
     return out.withColumn("win_rate", F.when(n > 0, F.bround(F.col("wins") / n, 3)))
 
 
-def roc_auc_binned(scored: DataFrame, keys: list[str] | None = None, bins: int = 2048) -> DataFrame:
-    """Approximate AUC from scores grouped at approximate quantiles: one small table per group.
+def roc_auc_binned(scored: DataFrame, keys: list[str] | None = None, width: float = 1e-4) -> DataFrame:
+    """Approximate AUC from one pass over scores counted in bins of fixed ``width``.
 
-    Pairs within one bin count one half, so the error is at most about half the
-    largest bin's share of pairs; with equal-mass bins that is ~1/(2*bins).
+    Scores in one bin count as equal, so the error is at most half the share of
+    (positive, negative) pairs that a bin has to itself.  The default suits
+    probabilities: at most 10,001 bins a group.
     """
     keys = keys or ["sport_key"]
-    ps = [k / bins for k in range(1, bins)]
-    bounds = scored.groupBy(*keys).agg(F.percentile_approx("score", ps, 10 * bins).alias("bounds"))
-    binned = (scored.join(bounds, keys)
-              .withColumn("bin", F.size(F.filter("bounds", lambda b: b < F.col("score"))))
-              .groupBy(*keys, "bin").agg(F.count_if(F.col("label") == 1).alias("pos"),
-                                         F.count_if(F.col("label") == 0).alias("neg")))
+    binned = (scored.groupBy(*keys, F.floor(F.col("score") / width).alias("bin"))
+              .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
     earlier = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     wins = F.col("pos") * (F.coalesce(F.sum("neg").over(earlier), F.lit(0)) + 0.5 * F.col("neg"))
     per_bin = binned.select(*keys, "pos", "neg", wins.alias("wins"))

@@ -55,22 +55,8 @@ def catalog_quarantine(catalog: DataFrame) -> DataFrame:
 _ATTRS = ["title", "group_name", "description", "active", "has_outrights"]
 
 
-def current_sports(sports: DataFrame) -> DataFrame:
-    """Each league's attributes from its latest listing pull (ties: greatest pull id)."""
-    order = F.struct("requested_at", "pull_id")
-    latest = F.max_by(F.struct(*_ATTRS), order)
-    return (
-        sports.groupBy("sport_key")
-        .agg(latest.alias("latest"),
-             F.min("requested_at").alias("first_listed"),
-             F.count_distinct("pull_id").alias("pulls"))
-        .select("sport_key", *[F.col(f"latest.{a}").alias(a) for a in _ATTRS],
-                "first_listed", "pulls")
-    )
-
-
 def current_sports_state(sports: DataFrame) -> DataFrame:
-    """Mergeable state of :func:`current_sports`: keeps the winning pull's order key."""
+    """Each league's attributes from its latest listing pull (ties: greatest pull id), in mergeable form."""
     order = F.struct("requested_at", "pull_id")
     return (
         sports.groupBy("sport_key")

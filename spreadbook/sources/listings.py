@@ -116,14 +116,19 @@ def asof_capture(probes: DataFrame, captures: DataFrame) -> DataFrame:
         .where(F.col("listing_captured_at").isNotNull()))
 
 
-def _tiered_matches(starts: DataFrame, listings: DataFrame, cfg: LakeConfig) -> DataFrame:
+def listings_in_force(starts: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each probe kickoff's latest listing time, even if that listing names no event."""
+    probes = starts.select("sport_key", F.col("kickoff_datetime").alias("probe"))
+    return asof_capture(probes, listings.select("sport_key", "captured_at"))
+
+
+def _tiered_matches(chosen: DataFrame, listings: DataFrame, cfg: LakeConfig) -> DataFrame:
     """Listed events of each probe's listing within the narrow window, else the wide one.
 
-    The listing in force is the latest one captured, even if it lists no event.
+    Only listings that some probe in ``chosen`` needs are parsed.
     """
-    listed = flatten_events(listings)
-    probes = starts.select("sport_key", F.col("kickoff_datetime").alias("probe"))
-    chosen = asof_capture(probes, listings.select("sport_key", "captured_at"))
+    needed = chosen.select("sport_key", F.col("listing_captured_at").alias("captured_at")).distinct()
+    listed = flatten_events(listings.join(needed, ["sport_key", "captured_at"], "left_semi"))
     width = cfg.wide_minutes * 60
     probe_side = chosen.withColumn(
         "bucket", F.explode(F.sequence(
@@ -149,7 +154,7 @@ def _tiered_matches(starts: DataFrame, listings: DataFrame, cfg: LakeConfig) ->
 def match_events_tolerant(starts: DataFrame, listings: DataFrame,
                           cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (sport_key, probe, event id) found by the narrow-then-wide match."""
-    m = _tiered_matches(starts, listings, cfg)
+    m = _tiered_matches(listings_in_force(starts, listings), listings, cfg)
     first = F.min(F.struct("commence_time", "home_team", "away_team", "tier"))
     return (
         m.groupBy("sport_key", "probe", "id")
@@ -164,17 +169,29 @@ BRONZE_EVENT_COLUMNS = (
     "query_commencetimefrom", "query_commencetimeto")
 
 
-def ingest_event_listings(starts: DataFrame, listings: DataFrame,
-                          cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Bronze events: tolerant matches, keeping each event's latest probe only."""
-    m = _tiered_matches(starts, listings, cfg)
-    narrow = F.col("tier") == "narrow"
-    half = F.when(narrow, _minutes(cfg.narrow_minutes)).otherwise(_minutes(cfg.wide_minutes))
-    rows = m.select(
+def probe_matches(chosen: DataFrame, listings: DataFrame,
+                  cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Events matched to each probe of ``chosen`` (from :func:`listings_in_force`), with the query's bounds."""
+    m = _tiered_matches(chosen, listings, cfg)
+    half = F.when(F.col("tier") == "narrow", _minutes(cfg.narrow_minutes)).otherwise(
+        _minutes(cfg.wide_minutes))
+    return m.select(
         "sport_key", "id", "commence_time", "home_team", "away_team", "input_date",
-        "previous_timestamp", "next_timestamp",
-        F.col("probe").alias("event_start"), F.col("probe").alias("query_date"),
+        "previous_timestamp", "next_timestamp", "probe",
         (F.col("probe") - half).alias("query_commencetimefrom"),
         (F.col("probe") + half).alias("query_commencetimeto")).distinct()
-    latest = Window.partitionBy("sport_key", "id").orderBy(F.col("query_date").desc())
-    return rows.withColumn("r", F.rank().over(latest)).where(F.col("r") == 1).drop("r")
+
+
+def latest_matches(matches: DataFrame) -> DataFrame:
+    """Bronze events: each event's rows from its latest probe only."""
+    latest = Window.partitionBy("sport_key", "id").orderBy(F.col("probe").desc())
+    return (
+        matches.withColumn("r", F.rank().over(latest)).where(F.col("r") == 1)
+        .withColumns({"event_start": F.col("probe"), "query_date": F.col("probe")})
+        .select(*BRONZE_EVENT_COLUMNS))
+
+
+def ingest_event_listings(starts: DataFrame, listings: DataFrame,
+                          cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bronze events: tolerant matches, keeping each event's latest probe only."""
+    return latest_matches(probe_matches(listings_in_force(starts, listings), listings, cfg))

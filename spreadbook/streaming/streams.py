@@ -3,20 +3,21 @@
 Landed files are read as a stream in landing (modification-time) order with the
 declared schema.  Repeated deliveries are dropped by stateful de-duplication on
 the landed id, and sinks are exactly-once: the file sink's commit log, or
-idempotent keyed merges driven from ``foreachBatch``.  Each job restarts from its
-checkpoint with no loss or duplicates.  Every job can run to completion over what
-has landed (``availableNow``), which is how the query functions use them.
+keyed merges numbered by micro-batch.  Each job runs over what has landed since its
+last run (``availableNow``) and keeps its table and checkpoint under ``base``: give the
+same folder again to go on, with no loss or duplicates, or none to start anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spreadbook.session import use_utc
 from spreadbook.sources import listings, odds
 from spreadbook.sources.landed import LANDED_SCHEMAS
-from spreadbook.streaming.tables import read_table, replace_groups, run_dir, upsert
+from spreadbook.streaming.tables import MergedTable, run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,20 +53,27 @@ def append_flattened(stream: DataFrame, out: str, checkpoint: str, flatten) -> N
          .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
-def stream_flatten_odds(spark: SparkSession, root: str) -> DataFrame:
+def _appended(spark: SparkSession, root: str, table: str, flatten, base: str) -> DataFrame:
+    stream = read_landed_stream(spark, root, table)
+    append_flattened(stream, f"{base}/rows", f"{base}/checkpoint", flatten)
+    return spark.read.schema(flatten(stream).schema).parquet(f"{base}/rows")
+
+
+def stream_flatten_odds(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Quotes table fed by a stream of landed odds snapshots, each snapshot once."""
-    base = run_dir(spark, "stream_flatten_odds")
-    append_flattened(read_landed_stream(spark, root, "odds_snapshots"), f"{base}/quotes",
-                     f"{base}/checkpoint", odds.flatten_odds)
-    return spark.read.parquet(f"{base}/quotes")
+    return _appended(spark, root, "odds_snapshots", odds.flatten_odds, base or run_dir(spark, "stream_flatten_odds"))
 
 
-def stream_event_listings(spark: SparkSession, root: str) -> DataFrame:
+def stream_event_listings(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Listed-events table fed by a stream of landed listings, each listing once."""
-    base = run_dir(spark, "stream_event_listings")
-    append_flattened(read_landed_stream(spark, root, "event_listings"), f"{base}/events",
-                     f"{base}/checkpoint", listings.flatten_events)
-    return spark.read.parquet(f"{base}/events")
+    return _appended(spark, root, "event_listings", listings.flatten_events, base or run_dir(spark, "stream_event_listings"))
+
+
+def _merged(stream: DataFrame, table: MergedTable, base: str) -> DataFrame:
+    """The table after merging the changed rows of a streamed aggregate into it."""
+    _run(stream.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
+         .foreachBatch(lambda batch, number: table.merge(number, batch)))
+    return table.current()
 
 
 QUOTE_KEY = ["sport_key", "event_id", "bookmaker_key", "market_key", "outcome_name"]
@@ -80,27 +88,16 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
         *QUOTE_KEY, "q.outcome_price", "q.outcome_point", "q.captured_at", "q.snapshot_id")
 
 
-def upsert_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Latest quote per key, merged as snapshots land; late older snapshots never win."""
-    base = run_dir(spark, "upsert_latest_quotes")
-    table = f"{base}/latest"
-    stream = read_landed_stream(spark, root, "odds_snapshots")
-    quotes = odds.flatten_odds(stream, dedupe=False)
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, table, batch, QUOTE_KEY)
-
-    _run(latest_quotes(quotes).writeStream.outputMode("update")
-         .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge))
-    cols = [*QUOTE_KEY, "outcome_price", "outcome_point", "captured_at", "snapshot_id"]
-    stored = read_table(spark, table)
-    return stored.select(*cols) if stored is not None else spark.createDataFrame(
-        [], "sport_key string, event_id string, bookmaker_key string, market_key string, "
-            "outcome_name string, outcome_price double, outcome_point double, "
-            "captured_at timestamp, snapshot_id bigint")
+def upsert_latest_quotes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Latest quotes kept current as snapshots land; older arrivals never replace newer quotes."""
+    base = base or run_dir(spark, "upsert_latest_quotes")
+    latest = latest_quotes(odds.flatten_odds(read_landed_stream(spark, root, "odds_snapshots"), dedupe=False))
+    return _merged(latest, MergedTable(spark, f"{base}/latest", latest.schema, QUOTE_KEY), base)
 
 
 LINE_KEY = ["sport_key", "event_id", "bookmaker_key"]
+ALERT_SCHEMA = ("sport_key string, event_id string, bookmaker_key string, from_snapshot long, to_snapshot long, "
+                "from_point double, to_point double, to_captured_at timestamp")
 
 
 def home_spread_points(quotes: DataFrame) -> DataFrame:
@@ -123,27 +120,22 @@ def line_alerts(points: DataFrame) -> DataFrame:
                        & (F.abs(F.col("to_point") - F.col("from_point")) >= 1))
 
 
-def stream_line_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_line_alerts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Line alerts kept current as snapshots land: touched event-bookmaker series are redone."""
-    base = run_dir(spark, "stream_line_alerts")
-    points_path, alerts_path = f"{base}/points", f"{base}/alerts"
+    base = base or run_dir(spark, "stream_line_alerts")
     stream = read_landed_stream(spark, root, "odds_snapshots")
+    seen = home_spread_points(odds.flatten_odds(stream, dedupe=False))
+    points = MergedTable(spark, f"{base}/points", seen.schema, LINE_KEY)
+    alerts = MergedTable(spark, f"{base}/alerts", StructType.fromDDL(ALERT_SCHEMA), LINE_KEY)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        new_points = home_spread_points(odds.flatten_odds(batch))
-        upsert(spark, points_path, new_points, [*LINE_KEY, "snapshot_id"])
-        touched = new_points.select(*LINE_KEY).distinct()
-        stored = read_table(spark, points_path).join(touched, LINE_KEY, "left_semi")
-        replace_groups(spark, alerts_path, line_alerts(stored), LINE_KEY, touched)
+    def merge(batch: DataFrame, number: int) -> None:
+        new = home_spread_points(odds.flatten_odds(batch)).checkpoint(eager=True)
+        series = points.current(number, new).unionByName(new).dropDuplicates([*LINE_KEY, "snapshot_id"])
+        points.merge(number, series)
+        alerts.merge(number, line_alerts(points.current(of=new)), new)
 
-    _run(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-         .foreachBatch(merge))
-    cols = ["sport_key", "event_id", "bookmaker_key", "from_snapshot", "to_snapshot",
-            "from_point", "to_point", "to_captured_at"]
-    stored = read_table(spark, alerts_path)
-    return stored.select(*cols) if stored is not None else spark.createDataFrame(
-        [], "sport_key string, event_id string, bookmaker_key string, from_snapshot bigint, "
-            "to_snapshot bigint, from_point double, to_point double, to_captured_at timestamp")
+    _run(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge))
+    return alerts.current()
 
 
 def error_counts(status: DataFrame) -> DataFrame:
@@ -153,21 +145,10 @@ def error_counts(status: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"))
 
 
-def stream_error_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_error_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Hourly failure counts per league, each snapshot once, late rows included."""
-    base = run_dir(spark, "stream_error_counts")
-    table = f"{base}/counts"
-    stream = read_landed_stream(spark, root, "odds_snapshots").dropDuplicates(["snapshot_id"])
-    counts = error_counts(odds.snapshot_status(stream))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, table, batch, ["sport_key", "hour"])
-
-    _run(counts.writeStream.outputMode("update")
-         .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge))
-    stored = read_table(spark, table)
-    if stored is None:
-        return spark.createDataFrame(
-            [], "sport_key string, hour timestamp, failures bigint, snapshots bigint")
-    return stored.where(F.col("failures") >= 1).select(
-        "sport_key", "hour", F.col("failures").cast("bigint"), F.col("snapshots").cast("bigint"))
+    base = base or run_dir(spark, "stream_error_counts")
+    once = read_landed_stream(spark, root, "odds_snapshots").dropDuplicates(["snapshot_id"])
+    counts = error_counts(odds.snapshot_status(once))
+    table = MergedTable(spark, f"{base}/counts", counts.schema, ["sport_key", "hour"])
+    return _merged(counts, table, base).where(F.col("failures") >= 1)

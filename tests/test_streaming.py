@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spreadbook.sources import odds
 from spreadbook.sources.landed import LANDED_SCHEMAS
 from spreadbook.streaming import streams
-from spreadbook.streaming.tables import read_table, replace_groups
+from spreadbook.streaming.tables import MergedTable
 
 T = dt.datetime
 
@@ -54,15 +54,39 @@ def test_streamed_quotes_equal_batch_flatten_across_redeliveries_and_restart(spa
     assert [(r["from_snapshot"], r["to_snapshot"]) for r in alerts] == [(3, 1), (1, 2)]
 
 
-def test_replace_groups_deletes_and_is_idempotent(spark):
-    path = tempfile.mkdtemp(prefix="merge-") + "/t"
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    replace_groups(spark, path, rows, ["k"])
-    replace_groups(spark, path, rows, ["k"])
-    assert sorted(map(tuple, read_table(spark, path).collect())) == [("a", 1), ("b", 2)]
-    gone = spark.createDataFrame([("a",)], "k string")
-    replace_groups(spark, path, rows.limit(0), ["k"], gone)
-    assert sorted(map(tuple, read_table(spark, path).collect())) == [("b", 2)]
+def test_merges_replace_whole_groups_and_can_be_repeated(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v int")
+
+    def held(**which):
+        return sorted(map(tuple, table.current(**which).collect()), key=str)
+
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="merge-") + "/t", rows(("a", 1)).schema, ["k"])
+    assert held() == []
+    table.merge(0, rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
+    for _ in range(2):
+        table.merge(1, rows(("a", 9)), touched=rows((None, 0)))
+        assert held() == [("a", 9), ("b", 3)]
+    assert held(before=1) == [("a", 1), ("a", 2), ("b", 3), (None, 4)]
+    assert held(of=rows(("b", 0))) == [("b", 3)]
+    assert spark.read.parquet(f"{table.path}/_merge=1").count() == 2
+
+
+def test_merging_streams_go_on_from_their_folder(spark):
+    landing, base = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="base-")
+    failed = (4, "lg", "e", T(2021, 9, 9), T(2021, 9, 20), '{"error_code": "RATE_LIMITED"}')
+    first = [(1, "lg", "e", T(2021, 9, 10), T(2021, 9, 10), body(-3.0, T(2021, 9, 10))),
+             (2, "lg", "e", T(2021, 9, 11), T(2021, 9, 11), body(-4.5, T(2021, 9, 11)))]
+    # The second file repeats snapshot 1 and brings two late ones.
+    second = [first[0], (3, "lg", "e", T(2021, 9, 9), T(2021, 9, 20), body(-5.0, T(2021, 9, 9))), failed]
+    for name, rows, pairs in (("a", first, [(1, 2)]), ("b", second, [(1, 2), (3, 1)])):
+        land(spark, landing, name, rows)
+        quotes = streams.upsert_latest_quotes(spark, landing, f"{base}/quotes").collect()
+        assert sorted((r["outcome_name"], r["snapshot_id"]) for r in quotes) == [("A", 2), ("H", 2)]
+        alerts = streams.stream_line_alerts(spark, landing, f"{base}/alerts").collect()
+        assert sorted((r["from_snapshot"], r["to_snapshot"]) for r in alerts) == pairs
+        errors = streams.stream_error_counts(spark, landing, f"{base}/errors").collect()
+    assert [(r["hour"], r["failures"], r["snapshots"]) for r in errors] == [(T(2021, 9, 9), 1, 2)]
 
 
 def test_a_table_stored_as_a_folder_streams_the_same(spark):
