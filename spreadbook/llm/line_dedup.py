@@ -100,6 +100,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, dep
     recurring = (known.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
                  .groupBy("leaf", "template").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
                  .where(F.col("n_docs") >= min_docs))
+    recurring = small_side(stored(recurring, "recurring-templates"))
     return known.join(recurring, ["leaf", "template"]).where("doc_id <> first_doc").select("doc_id", "at")
 
 
