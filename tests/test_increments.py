@@ -1,4 +1,5 @@
 from spreadbook.plans import jobs
+from spreadbook.plans.lake import Lake
 from spreadbook.streaming import increments, streams
 
 
@@ -20,3 +21,15 @@ def test_streams_equal_batch_results(spark, data_dir):
     root = f"{data_dir}/odd"
     assert same(streams.stream_flatten_odds(spark, root), jobs.flatten_odds(spark, root))
     assert same(streams.stream_event_listings(spark, root), jobs.flatten_events(spark, root))
+
+
+def test_a_repeated_step_changes_nothing_and_current_sports_keep_the_latest_pull(spark, data_dir, tmp_path):
+    lake, base = Lake(spark, f"{data_dir}/odd"), str(tmp_path)
+    half, full = increments.steps(lake.landed("sport_catalog").where("endpoint = 'sports'"), "requested_at", 2)[-2:]
+    increments.advance_current_sports(lake, base, half)
+    once = increments.advance_current_sports(lake, base, full).collect()
+    assert increments.Progress(spark, base).number == 2
+    assert sorted(increments.advance_current_sports(lake, base, full).collect()) == sorted(once)
+    assert increments.Progress(spark, base).number == 2
+    pulls = lake.sports_table.groupBy("sport_key").agg({"pull_id": "count"})
+    assert {r["sport_key"]: r["pulls"] for r in once} == {r[0]: r[1] for r in pulls.collect()}
