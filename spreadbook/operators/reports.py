@@ -61,6 +61,26 @@ def favorite_win_rate(team_games: DataFrame) -> DataFrame:
         F.count_if(home_fav).alias("home_favorites"))
 
 
+def moneyline_calibration(team_games: DataFrame, event_odds: DataFrame,
+                          cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Home win chances implied by closing moneylines, in tenths, against actual home wins.
+
+    The bookmaker's margin is taken out; games without two positive prices are left out.
+    """
+    prices = event_odds.select("sport_key", "event_id", closing(event_odds, "home_h2h", cfg).alias("home_price"),
+                               closing(event_odds, "away_h2h", cfg).alias("away_price"))
+    home, away = 1 / F.col("home_price"), 1 / F.col("away_price")
+    rows = (
+        team_games.where("is_home and team_win is not null").select("sport_key", "event_id", "team_win")
+        .join(prices.where("home_price > 0 and away_price > 0"), ["sport_key", "event_id"])
+        .withColumn("implied", F.round(home / (home + away), 9)))
+    tenth = F.least(F.floor(F.col("implied") * 10) + 1, F.lit(10)).cast("int")
+    return rows.groupBy("sport_key", tenth.alias("bin")).agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("team_win") == 1).alias("home_wins"),
+        F.avg("implied").alias("mean_implied"), F.avg((F.col("team_win") == 1).cast("double")).alias("home_win_rate"),
+        F.avg((F.col("implied") - F.col("team_win")) ** 2).alias("brier"))
+
+
 def _quantile_rows(df: DataFrame, keys: list[str], value: str, ps: list[float],
                    accuracy: int) -> DataFrame:
     """Approximate quantiles (Greenwald-Khanna sketch, merged map-side) per group."""

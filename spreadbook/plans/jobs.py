@@ -169,6 +169,11 @@ def favorite_win_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.favorite_win_rate(Lake(spark, root).team_games)
 
 
+def moneyline_calibration(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return reports.moneyline_calibration(lake.team_games, lake.event_odds, lake.cfg)
+
+
 def margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.margin_quantiles(Lake(spark, root).team_games)
 
