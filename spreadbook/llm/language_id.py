@@ -24,7 +24,7 @@ def grams(text: str | None) -> np.ndarray:
     points of the n-gram, 21 bits each. Empty if the text has no letter.
     """
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):
         return np.empty(0, np.int64)
     points = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     pairs = points[:-1] << 21 | points[1:]

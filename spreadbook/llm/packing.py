@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,16 +22,29 @@ RANKED_ROWS = 100_000
 END_OF_TEXT = "<|endoftext|>"
 # The split pattern published with the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that the pattern takes as one piece: a run up to the space that belongs to the next word.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{4096,}(?=[^\S\x1c-\x1f]|\Z))")
 
 
 @lru_cache(maxsize=2)
-def byte_encoding(path: str):
-    """The byte-level vocabulary at ``path`` (tiktoken's format), with its end-of-text token."""
+def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, for the byte-level vocabulary at ``path`` (tiktoken's format)."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    words = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    whole = tiktoken.Encoding("byte-bpe-piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return words.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # The pattern can't match about a million spaces in a row.
+            parts = LONG_SPACE.split(text)
+            return np.concatenate([whole.encode_to_numpy(part) if at % 2 else words.encode_to_numpy(part, allowed_special="all")
+                                   for at, part in enumerate(parts)])
+
+    return encode
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -45,11 +59,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE,
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_encoding(tokenizer_path).encode_to_numpy
+        encode = byte_encoder(tokenizer_path)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(text or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):

@@ -12,7 +12,7 @@ from spreadbook.llm.decontamination import find_benchmark_passages
 from spreadbook.llm.language_id import identify_language, language_profiles
 from spreadbook.llm.line_dedup import drop_recurring_lines
 from spreadbook.llm.near_duplicates import near_duplicates
-from spreadbook.llm.packing import pack, place, tokenised_pieces
+from spreadbook.llm.packing import byte_encoder, pack, place, tokenised_pieces
 from spreadbook.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, component_id string, n_tokens string"
@@ -74,6 +74,14 @@ def test_packed_pieces_restore_every_document(spark):
     assert pack(pieces.limit(0), 64).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 1_100_000, "a" + " \n" * 600_000 + "b <|endoftext|>  "])
+def test_very_long_white_space_is_encoded_whole(text):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).encode(text, add_special_tokens=False)
+    assert byte_encoder(tokenizer("byte_bpe_50k.tiktoken"))(text).tolist() == whole.ids
+
+
 @pytest.mark.parametrize("counts", [{}, {10: 1}, {10: 3}, {6: 5, 4: 5}, {7: 2, 3: 1, 2: 3, 1: 1}, {6: 3, 5: 3, 1: 2}])
 def test_placement_is_whole_and_near_the_bound(counts):
     runs = place(dict(counts), 10)
@@ -151,6 +159,6 @@ def test_languages_are_told_apart(spark):
     labelled = spark.createDataFrame([*rows, (99, None, "aa"), (98, text("aa", 3), None)], "doc_id long, text string, lang string")
     profiles = language_profiles(labelled)
     asked = [(i, text(lang, 40), lang) for i in range(20) for lang in letters]
-    odd = [(50, None, "und"), (51, "12 34 !", "und")]
+    odd = [(50, None, "und"), (51, "12 34 !", "und"), (52, "² Ⅷ", "und")]
     found = identify_language(spark.createDataFrame([*asked, *odd], "doc_id long, text string, score string"), profiles)
     assert all(r["lang_pred"] == truth[2] and 0 <= r["score"] <= 1 for r, truth in zip(found.collect(), [*asked, *odd]))
