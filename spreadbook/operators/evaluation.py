@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadbook.config import DEFAULT_CONFIG, LakeConfig
+from spreadbook.operators.games import form_columns
+
 RANGES = 256
 
 
@@ -74,6 +77,28 @@ def auc_by(scored: DataFrame, keys: list[str], label: str = "label",
         F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"))
 
 
+def screen_features(matchups: DataFrame, cfg: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How each candidate feature alone relates to the label in the training seasons, per league.
+
+    Each feature uses its own non-null rows. ``correlation`` is null where the feature or the
+    label is constant, ``auc`` where a label is absent.
+    """
+    form = form_columns(cfg)
+    candidates = ["team_spread_abs", *form, *[f"opponent_{c}" for c in form]]
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("score")) for c in candidates])
+    rows = (matchups.where((F.col("season") != cfg.holdout_season) & F.col(cfg.label).isNotNull())
+            .select("sport_key", F.col(cfg.label).cast("double").alias("label"), F.inline(pairs)))
+    known = F.col("score").isNotNull()
+    label = F.when(known, F.col("label"))
+    varied = (F.min("score") < F.max("score")) & (F.min(label) < F.max(label))
+    correlation = F.try_divide(F.covar_pop("score", "label"), F.stddev_pop("score") * F.stddev_pop(label))
+    keys = ["sport_key", "feature"]
+    summary = rows.groupBy(*keys).agg(
+        F.count("score").alias("rows"), F.count_if(~known).alias("missing"),
+        F.when(varied, correlation).alias("correlation"))
+    return summary.join(auc_by(rows.where(known), keys).select(*keys, "auc"), keys, "left")
+
+
 def roc_auc(scored: DataFrame) -> DataFrame:
     return auc_by(scored, ["sport_key"])
 

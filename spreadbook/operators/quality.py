@@ -85,6 +85,34 @@ def games_missing_team_rows(event_teams: DataFrame) -> DataFrame:
         .where((F.col("team_rows") != 2) | (F.col("distinct_teams") != 2)))
 
 
+def reconcile_scores(event_teams: DataFrame, scores: DataFrame) -> DataFrame:
+    """Whether both teams' pages report the same result, per linked event.
+
+    ``status`` is the first that applies: ``canceled``, ``unpaired`` (not two teams),
+    ``no_result``, ``one_sided`` (only one team's page has a result), ``conflict`` or ``agree``.
+    """
+    number = lambda c: F.coalesce(F.col(c).try_cast("double").cast("string"), F.col(c))
+    links = event_teams.select("sport_key", "event_id", "team", "season", F.col("event_start").alias("kickoff_datetime"))
+    reports = (
+        links.join(scores, ["sport_key", "team", "season", "kickoff_datetime"])
+        .select("sport_key", "event_id", "team", number("team_score").alias("own"), number("opponent_score").alias("other"))
+        .distinct())
+    whole = F.col("own").isNotNull() & F.col("other").isNotNull()
+    by_team = reports.groupBy("sport_key", "event_id", "team").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(whole).alias("results"),
+        F.count_if(F.col("own") == "Canceled").alias("canceled"),
+        F.min(F.when(whole, F.struct("own", "other"))).alias("result"))
+    sides = by_team.groupBy("sport_key", "event_id").agg(
+        F.count(F.lit(1)).cast("int").alias("teams"), F.sum("reports").cast("int").alias("reports"),
+        F.sum("canceled").alias("canceled"), F.count_if(F.col("results") > 0).alias("reporting"),
+        F.max("results").alias("most"), F.min_by("result", "team").alias("a"), F.max_by("result", "team").alias("b"))
+    same = (F.col("most") == 1) & (F.col("a.own") == F.col("b.other")) & (F.col("a.other") == F.col("b.own"))
+    status = (F.when(F.col("canceled") > 0, "canceled").when(F.col("teams") != 2, "unpaired")
+              .when(F.col("reporting") == 0, "no_result").when(F.col("reporting") == 1, "one_sided")
+              .when(same, "agree").otherwise("conflict"))
+    return sides.select("sport_key", "event_id", "teams", "reports", status.alias("status"))
+
+
 def odds_coverage(asof: DataFrame) -> DataFrame:
     """Per event, how many look-backs got quotes, errors or no snapshot."""
     s = F.col("status")

@@ -214,6 +214,11 @@ def games_missing_team_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.games_missing_team_rows(Lake(spark, root).event_teams)
 
 
+def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return quality.reconcile_scores(lake.event_teams, lake.scores)
+
+
 def odds_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.odds_coverage(Lake(spark, root).odds_asof)
 
@@ -259,6 +264,11 @@ def roc_auc_binned(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Model
+def screen_features(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return evaluation.screen_features(lake.keep(lake.matchups), lake.cfg)
+
+
 def season_folds(spark: SparkSession, root: str) -> DataFrame:
     return model.season_folds(Lake(spark, root).examples)
 
