@@ -107,7 +107,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, dep
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with recurring lines cut out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    ``limits`` are those of :func:`recurring_lines`. All other lines and columns stay
+    ``limits`` are those of :func:`recurring_lines`. Lines end at line breaks; a passage that
+    recurs in the middle of otherwise different lines is not found. All other lines and columns stay
     as they are. Null texts stay null and have 0 lines; rows without ``doc_id`` stay
     whole; rows that repeat a ``doc_id`` count as one document and lose the same
     lines. Input columns named like a new one are replaced.
