@@ -6,6 +6,7 @@ import pytest
 
 from spreadbook.operators import evaluation, quality
 from spreadbook.operators.games import form_columns
+from spreadbook.sources import listings, pages
 
 K = dt.datetime(2021, 9, 12, 17)
 HOUR = dt.timedelta(hours=1)
@@ -76,6 +77,28 @@ def test_late_landings_count_whole_days_once_an_id(spark):
     assert values(found, "source", "delay_days", "rows", "latest_capture") == [("odds_snapshots", 1, 2, K + HOUR)]
 
 
+def test_failed_snapshots_are_counted_by_month_once_an_id(spark):
+    failed, good = '{"message": "slow down", "error_code": "BUSY", "details_url": "x"}', '{"timestamp": "2021-09-12T17:00:00Z", "data": {"id": "e"}}'
+    rows = [(1, "lg", "e", K, K, failed), (1, "lg", "e", K, K, failed), (2, "lg", "e", K + HOUR, K, failed), (3, "lg", "f", K, K, good)]
+    found = quality.error_responses(spark.createDataFrame(
+        rows, "snapshot_id bigint, sport_key string, event_id string, captured_at timestamp, landed_at timestamp, body string"))
+    assert values(found, "error_code", "month", "failures", "events") == [("BUSY", dt.date(2021, 9, 1), 2, 1)]
+
+
+def test_probe_windows_lie_around_the_kickoff(spark):
+    found = listings.probe_windows(spark.createDataFrame([("lg", K)], "sport_key string, kickoff_datetime timestamp"))
+    assert values(found, "query_date", "narrow_from", "narrow_to", "wide_from", "wide_to") == [(
+        "2021-09-12T17:00:00Z", "2021-09-12T16:50:00Z", "2021-09-12T17:10:00Z", "2021-09-12T15:20:00Z", "2021-09-12T18:40:00Z")]
+
+
+def test_season_records_leave_playoffs_and_unplayed_points_out(spark):
+    rows = [("1", "W", "24", "20"), ("2", "L", "3", "7"), ("3", None, "Canceled", None), ("4", None, "9", "9"), ("Division", "W", "50", "0")]
+    found = pages.team_season_records(spark.createDataFrame(
+        [("lg", 2021, "aaa", *r) for r in rows],
+        "sport_key string, season int, team string, week_no string, w_or_l string, team_score string, opponent_score string"))
+    assert values(found, "wins", "losses", "ties", "canceled", "points_for", "points_against") == [(1, 1, 0, 1, 27, 27)]
+
+
 @pytest.mark.parametrize("reports, expected", [
     ([("aaa", "24", "20"), ("bbb", "20.0", "24")], (2, 2, "agree")),
     ([("aaa", "24", "20"), ("bbb", "24", "20")], (2, 2, "conflict")),
