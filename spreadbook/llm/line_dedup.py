@@ -1,4 +1,4 @@
-"""Removal of lines that recur across documents, found by a tree of line templates."""
+"""Removal of lines that recur across documents, found by a tree of line templates, and of long passages inside lines."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.passages import cut_recurring_passages
 from spreadbook.llm.storage import small_side, stored
 
 VARIABLE = "<*>"
@@ -105,22 +106,24 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, dep
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
-    """``docs`` with recurring lines cut out of ``text``, plus ``n_lines`` and ``n_dropped``.
+    """``docs`` with recurring lines and passages cut out of ``text``, plus ``n_lines``, ``n_dropped`` and ``n_passages``.
 
-    ``limits`` are those of :func:`recurring_lines`. Lines end at line breaks; a passage that
-    recurs in the middle of otherwise different lines is not found. All other lines and columns stay
+    ``limits`` are those of :func:`recurring_lines`. Lines end at line breaks. From the lines
+    that are left, :func:`cut_recurring_passages` takes out long passages that recur inside
+    otherwise different lines. All other text and columns stay
     as they are. Null texts stay null and have 0 lines; rows without ``doc_id`` stay
     whole; rows that repeat a ``doc_id`` count as one document and lose the same
     lines. Input columns named like a new one are replaced.
     """
-    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "n_passages")]
     dropped = (recurring_lines(docs, **limits).groupBy(F.col("doc_id").alias("_doc"))
                .agg(F.collect_set("at").alias("_dropped")))
     lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(rest, lambda at: F.get("_lines", at)), "\n"))
+        F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n"))
     joined = docs.select(*others).join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", lines)
-    return joined.select(*[text.alias(c) if c == "text" else c for c in others],
+    rest = joined.select(*[text.alias(c) if c == "text" else c for c in others],
                          F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
                          F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    return cut_recurring_passages(stored(rest, "documents-without-lines"))

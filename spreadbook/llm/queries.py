@@ -72,8 +72,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with lines that recur across documents cut out."""
-    return drop_recurring_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_dropped")
+    """All documents with lines and passages that recur across documents cut out."""
+    return drop_recurring_lines(table(spark, root, "documents")).select(
+        "doc_id", "text", "n_lines", "n_dropped", "n_passages")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

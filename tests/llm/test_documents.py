@@ -152,6 +152,19 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_different_lines_stay_in_one_document(spark):
+    passage, short = prose(62), prose(30)
+    own = [(prose(20 + i), prose(15)) for i in range(6)]
+    texts = [f"{a} {passage} {b}\n{b} {short} {a}" for a, b in own]
+    wrapped = f"{own[5][0]}\n{passage.replace(' ', '  ', 9)}\n{own[5][1]}"
+    rows = [*enumerate(texts[:5]), (5, wrapped), (6, None), (7, passage), (None, texts[0])]
+    found = {r["doc_id"]: r for r in drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found[0]["text"] == found[None]["text"] == texts[0] and found[0]["n_passages"] == 0
+    assert all(found[i]["text"] == f"{own[i][0]} {own[i][1]}\n{own[i][1]} {short} {own[i][0]}" for i in range(1, 5))
+    assert found[5]["text"] == f"{own[5][0]}\n{own[5][1]}" and found[5]["n_passages"] == 1
+    assert found[6]["text"] is None and found[7]["text"] == ""
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "abcdefg", "bb": "defghijk"}
     text = lambda lang, n: " ".join("".join(RANDOM.choices(letters[lang], k=4)) for _ in range(n))
