@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from spreadbook.llm import quality_classifier, top_k_search, toxicity
+from spreadbook.llm.queries import URL_RULES
 from spreadbook.llm.training import sigmoid
 from spreadbook.llm.url_filters import Rule, judge_urls
 
@@ -46,6 +47,17 @@ def test_url_rules_and_spreading_trust(spark):
     assert judge_urls(docs.limit(0), rules).count() == 0
 
 
+def test_hosts_that_link_only_to_blocked_ones_are_blocked(spark):
+    page = lambda *hosts: "".join(f'<a href="http://{h}/x">' for h in hosts)
+    pages = [(i, f"http://farm{i}.tld/", page("seen.net")) for i in range(12)]
+    pages += [(20, "http://seen.net/", ""), (21, "http://www.lone.tld/", page("unseen.net")), (22, "http://lone.tld/", ""),
+              (23, "http://list.tld/", page("unseen.net", *(f"site{i}.tld" for i in range(9)))), (24, "http://reader.tld/", page("list.tld"))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES).collect()
+    verdicts = {r["page_id"]: r["verdict"] for r in found}
+    assert all(verdicts[i] == "block" for i in [*range(12), 20, 21]) and verdicts[23] == verdicts[24] == "allow"
+    assert all(0 <= r["distrust"] <= 1 for r in found)
+
+
 def slope(loss, weights, at, step=1e-5):
     weights[at] += step
     above = loss()
