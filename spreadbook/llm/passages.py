@@ -10,11 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.near_duplicates import similar
 from spreadbook.llm.storage import stored
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 16
 BLOCK_WORDS = 20_000
+COPY_PERCENT = 75
 FACTOR = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64)
 
@@ -144,20 +146,26 @@ def cut_recurring_passages(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """``docs`` without passages that recur, plus ``n_passages``, the number of cuts in ``text``.
 
     A passage is any 50 words in a row, or more; white space between them does not
-    matter. One found in ``min_docs`` documents or more stays whole in the one with the
-    smallest id and is cut from the others. ``docs`` is read several times, so it should
+    matter. One found in two documents or more stays whole in the one with the smallest id
+    and is cut from the others. Only if fewer than ``min_docs`` documents hold it and they are near
+    copies as a whole, it stays in all, as a copy is better dropped whole than left in
+    scraps. ``docs`` is read several times, so it should
     be a stored table. Null texts stay null; rows without ``doc_id`` stay whole; rows that
     repeat a ``doc_id`` count as one document.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     placed = stored(document_anchors(named), "passage-anchors")
-    common = placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("anchor")
+    common = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     marks = placed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
     found = stored(marked_passages(named.join(stored(marks, "passage-marks"), "doc_id")), "marked-passages")
     recurring = (found.distinct().groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                 .where(F.col("n") >= min_docs).select("passage", "first_doc"))
+                 .where("n > 1").select("passage", "first_doc", (F.col("n") < min_docs).alias("rare")))
+    shared = stored(found.join(recurring, "passage"), "shared-passages")
     is_first = F.col("doc_id") == F.col("first_doc")
-    cuts = (found.join(recurring, "passage").groupBy(F.col("doc_id").alias("_doc"))
+    pairs = shared.where(F.col("rare") & ~is_first).select(F.col("first_doc").alias("a"), F.col("doc_id").alias("b")).distinct()
+    copies = stored(similar(stored(pairs, "passage-pairs"), named, COPY_PERCENT), "passage-copies")
+    in_copy = F.col("rare") & (F.col("first_doc") == F.col("a")) & (F.col("doc_id") == F.col("b"))
+    cuts = (shared.join(copies, in_copy, "left_anti").groupBy(F.col("doc_id").alias("_doc"))
             .agg(F.collect_set(F.when(~is_first, F.col("passage"))).alias("_repeated"),
                  F.collect_set(F.when(is_first, F.col("passage"))).alias("_first")).where(F.size("_repeated") > 0))
 

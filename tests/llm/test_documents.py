@@ -165,6 +165,14 @@ def test_passages_inside_different_lines_stay_in_one_document(spark):
     assert found[6]["text"] is None and found[7]["text"] == ""
 
 
+def test_long_lines_go_from_the_second_document_on_but_not_from_near_copies(spark):
+    line, short, copied = prose(60), prose(20), prose(300)
+    own = [prose(80) for _ in range(2)]
+    rows = [(i, f"{short}\n{own[i]}\n{line}") for i in range(2)] + [(2, copied), (3, f"{copied} {prose(9)}")]
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found == {**dict(rows), 1: f"{short}\n{own[1]}"}
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "abcdefg", "bb": "defghijk"}
     text = lambda lang, n: " ".join("".join(RANDOM.choices(letters[lang], k=4)) for _ in range(n))
