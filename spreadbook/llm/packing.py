@@ -14,10 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadbook.llm.storage import stored
+from spreadbook.llm.storage import small_side, stored
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
+ROWS_WITH_IDS = 500
 RANKED_ROWS = 100_000
 END_OF_TEXT = "<|endoftext|>"
 # The split pattern published with the byte-level vocabulary.
@@ -69,6 +70,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE,
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                     own = ids[4 * start:4 * stop]
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own)[:len(columns)])
+                if with_ids and len(rows) >= ROWS_WITH_IDS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
@@ -166,10 +170,15 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     Pieces of one length are interchangeable, so the packing is worked out on the
     number of pieces of each length: a table of at most ``size`` rows, whatever the
     corpus. It comes back as runs, and every piece finds its own by its rank among the
-    pieces of its length. Ranks are counted in parts of bounded size. An empty table
+    pieces of its length. Ranks are counted in parts of bounded size. Token ids stay out of
+    the ranking and are joined to the places at the end. An empty table
     gives an empty one. ``pieces`` has ``doc_id``, ``piece`` and ``length``, which is 1 to
     ``size``; pieces that repeat all three may swap places.
     """
+    if "ids" in pieces.columns:
+        whole = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces-with-ids")
+        places = stored(pack(whole.drop("ids"), size).select("_row", "sequence_id", "offset"), "places")
+        return whole.join(small_side(places), "_row").drop("_row")
     pieces = stored(pieces, "pieces")
     parts = 1 + pieces.count() // RANKED_ROWS
     pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
