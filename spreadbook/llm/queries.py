@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spreadbook.llm.decontamination import find_benchmark_passages
 from spreadbook.llm.language_id import identify_language, language_profiles
+from spreadbook.llm.license_scan import scan_licenses
 from spreadbook.llm.line_dedup import drop_recurring_lines
 from spreadbook.llm.near_duplicates import near_duplicates
 from spreadbook.llm.packing import pack, tokenised_pieces
@@ -22,6 +23,8 @@ from spreadbook.llm.url_filters import Rule, judge_urls
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"),
              Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -94,3 +97,13 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block for the url of every page."""
     return judge_urls(table(spark, root, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence labels of every document, with the places of three plain phrases."""
+    found = scan_licenses(table(spark, root, "documents"), LICENSE_PHRASES)
+    words, named = F.col("places.word"), F.array_distinct("places.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(words).cast("long").alias("first_word"),
+        F.array_max(words).cast("long").alias("last_word"), F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("finds.label"))), ",").alias("labels"), "score")
