@@ -6,10 +6,12 @@ except where a step must materialise (model fitting, streams, table builds).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadbook.operators import evaluation, markets, model, quality, reports
+from spreadbook.operators import bets, evaluation, games, markets, model, quality, ratings, reports
 from spreadbook.operators import teams as team_ops
 from spreadbook.plans.lake import Lake
 from spreadbook.session import work_root
@@ -188,6 +190,10 @@ def team_name_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.team_name_history(lake.event_teams, lake.scores)
 
 
+def team_power_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_power_ratings(Lake(spark, root).team_games)
+
+
 # Audits
 def unlinked_games(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
@@ -301,6 +307,28 @@ def predict_probability(spark: SparkSession, root: str) -> DataFrame:
     return _cover_model(spark, root).predict_probability()
 
 
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return _cover_model(spark, root).calibration()
+
+
+def _bet_records(spark: SparkSession, root: str) -> DataFrame:
+    """The holdout season's bet records, stored under the session's work folder."""
+    path = f"{work_root(spark)}/bet-records-{uuid.uuid4().hex}"
+    lake = Lake(spark, root)
+    matchups = lake.keep(lake.matchups)
+    calibration = model.CoverModel(spark, games.model_examples(matchups, lake.cfg), lake.cfg).calibration()
+    bets.bet_records(matchups, calibration, lake.cfg).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def weekly_bet_sheet(spark: SparkSession, root: str) -> DataFrame:
+    return _bet_records(spark, root).select(*bets.RECORD)
+
+
+def backtest_bets(spark: SparkSession, root: str) -> DataFrame:
+    return bets.backtest(_bet_records(spark, root))
+
+
 def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
     preds = _cover_model(spark, root).holdout_margins()
     return evaluation.auc_by(preds, ["sport_key"], label="trues", score="margin")
