@@ -1,9 +1,12 @@
-"""Bounded work inside one Arrow batch."""
+"""Bounded memory in the Python processes of tasks."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+
 RUN_CHARS = 1 << 20
 
 
@@ -18,3 +21,15 @@ def bounded_runs(texts: Sequence[str | None], max_chars: int = RUN_CHARS) -> Ite
         size += length
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Spark keeps a Python process for many tasks, so what one stage needed would else
+    stay with it through all later ones.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadbook.llm.batches import bounded_runs
+from spreadbook.llm.batches import bounded_runs, release_memory
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -59,6 +59,8 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
                     totals[language] = added(totals[language], found) if language in totals else found
         for language, (codes, counts) in totals.items():
             yield pd.DataFrame({"lang": language, "gram": codes, "n": counts})
+        totals.clear()
+        release_memory()
 
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     total = (labelled.mapInPandas(counted, "lang string, gram long, n long")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import xxhash
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadbook.llm.passages import cut_recurring_passages
-from spreadbook.llm.storage import small_side, stored
+from spreadbook.llm.storage import Scratch, small_side, stored
 
 VARIABLE = "<*>"
 DIGIT = re.compile(r"\d")
@@ -79,29 +79,30 @@ def leaf_templates(lines: DataFrame, depth: int, constant_share: float) -> DataF
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, depth: int = 3,
-                    constant_share: float = 0.8) -> DataFrame:
+                    constant_share: float = 0.8, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """Lines to drop: ``doc_id`` and ``at``, the line's position in its text from 0.
 
     A line belongs to its leaf's template if it has all the template's constants,
     else it is a template of its own. A template found in ``min_docs`` documents or
-    more stays in the one with the smallest id and is dropped from the others.
+    more stays in the one with the smallest id and is dropped from the others. ``store``
+    keeps the intermediate tables that the result reads.
     """
-    placed = stored(lines_in_tree(docs, min_tokens, depth), "placed-lines")
-    lines = stored(placed.groupBy(*LINE_KEYS, "doc_id").agg(F.min("at").alias("at")).groupBy(*LINE_KEYS)
+    placed = store(lines_in_tree(docs, min_tokens, depth), "placed-lines")
+    lines = store(placed.groupBy(*LINE_KEYS, "doc_id").agg(F.min("at").alias("at")).groupBy(*LINE_KEYS)
                    .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "at")).alias("example")), "distinct-lines")
     varied = (lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.sum("n_docs").alias("total"))
               .where((F.col("n_lines") > 1) & (F.col("total") >= min_docs)).select("leaf"))
-    read = stored(with_tokens(stored(lines.join(varied, "leaf"), "varied-lines"), docs), "varied-line-tokens")
+    read = store(with_tokens(store(lines.join(varied, "leaf"), "varied-lines"), docs), "varied-line-tokens")
     fits = F.forall(F.map_entries("constants"), lambda c: F.get("tokens", c["key"]) == c["value"])
     varying = (read.join(leaf_templates(read, depth, constant_share), "leaf").where(fits)
                .select(*LINE_KEYS, F.lit(0).cast("long").alias("template")))
     named = (lines.where(F.col("n_docs") >= min_docs).select(*LINE_KEYS, F.col("line").alias("template"))
              .unionByName(varying).groupBy(*LINE_KEYS).agg(F.min_by("template", F.abs("template")).alias("template")))
-    known = stored(placed.join(small_side(stored(named, "line-templates")), LINE_KEYS), "recurring-lines")
+    known = store(placed.join(small_side(store(named, "line-templates")), LINE_KEYS), "recurring-lines")
     recurring = (known.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
                  .groupBy("leaf", "template").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
                  .where(F.col("n_docs") >= min_docs))
-    recurring = small_side(stored(recurring, "recurring-templates"))
+    recurring = small_side(store(recurring, "recurring-templates"))
     return known.join(recurring, ["leaf", "template"]).where("doc_id <> first_doc").select("doc_id", "at")
 
 
@@ -116,14 +117,16 @@ def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
     lines. Input columns named like a new one are replaced.
     """
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "n_passages")]
-    dropped = (recurring_lines(docs, **limits).groupBy(F.col("doc_id").alias("_doc"))
-               .agg(F.collect_set("at").alias("_dropped")))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n"))
-    joined = docs.select(*others).join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", lines)
-    rest = joined.select(*[text.alias(c) if c == "text" else c for c in others],
-                         F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
-                         F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
-    return cut_recurring_passages(stored(rest, "documents-without-lines"))
+    with Scratch() as scratch:
+        dropped = (recurring_lines(docs, store=scratch.stored, **limits).groupBy(F.col("doc_id").alias("_doc"))
+                   .agg(F.collect_set("at").alias("_dropped")))
+        lines = F.split("text", "\n")
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
+            F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n"))
+        joined = docs.select(*others).join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", lines)
+        rest = joined.select(*[text.alias(c) if c == "text" else c for c in others],
+                             F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
+                             F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+        rest = stored(rest, "documents-without-lines")
+    return cut_recurring_passages(rest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import release_memory
 from spreadbook.llm.components import connected_components
 from spreadbook.llm.storage import small_side, stored
 
@@ -99,6 +100,8 @@ def shingled(docs: DataFrame) -> DataFrame:
                 turned = mixed(codes ^ FLIPS[0])
                 rows.append((doc_id, len(codes), codes.sum().astype(np.int64), turned.sum().astype(np.int64), signature(codes), sketch(codes)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key_1", "key_2", "signature", "sketch"])
+        known.clear()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         described, "doc_id long, n_shingles long, key_1 long, key_2 long, signature binary, sketch array<long>")
@@ -114,14 +117,16 @@ def bucket_entries(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInPandas(keyed, "key long, id long")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
+def similar(pairs: DataFrame, docs: DataFrame, percent: int, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough; ``store`` keeps what it compares."""
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"id": frame["doc_id"], "codes": [shingles(t).view(np.int64) for t in frame["text"]]})
+        known.clear()
+        release_memory()
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    full = stored(docs.join(small_side(ids), "doc_id", "left_semi").select("doc_id", "text")
+    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    full = store(docs.join(small_side(ids), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInPandas(sets, "id long, codes array<long>"), "compared-sets")
     both = (pairs.join(full.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
             .join(full.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a"))

@@ -7,13 +7,13 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import release_memory
 from spreadbook.llm.storage import small_side, stored
 
 SEQUENCE = 2048
@@ -27,7 +27,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{4096,}(?=[^\S\x1c-\x1f]|\Z))")
 
 
-@lru_cache(maxsize=2)
 def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids, for the byte-level vocabulary at ``path`` (tiktoken's format)."""
     import tiktoken
@@ -74,6 +73,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE,
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
+        del encode
+        release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pieces, schema)

@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import release_memory
 from spreadbook.llm.near_duplicates import similar
-from spreadbook.llm.storage import stored
+from spreadbook.llm.storage import Scratch, stored
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 16
@@ -87,6 +88,7 @@ def document_anchors(docs: DataFrame) -> DataFrame:
             own = [long_text_anchors(text) for text in frame["text"]]
             yield pd.DataFrame({"doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(a) for a in own]),
                                 "anchor": np.concatenate([np.empty(0, np.int64), *own])})
+        release_memory()
 
     return docs.mapInPandas(found, "doc_id long, anchor long")
 
@@ -106,6 +108,7 @@ def marked_passages(docs: DataFrame) -> DataFrame:
                     marked = np.isin(anchors(hashes).view(np.int64), marks)
                     own = np.unique(runs_of(hashes, PASSAGE_WORDS)[marked]).view(np.int64)
                     yield pd.DataFrame({"doc_id": doc_id, "passage": own})
+        release_memory()
 
     return docs.mapInPandas(found, "doc_id long, passage long")
 
@@ -154,20 +157,23 @@ def cut_recurring_passages(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     repeat a ``doc_id`` count as one document.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    placed = stored(document_anchors(named), "passage-anchors")
-    common = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    marks = placed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
-    found = stored(marked_passages(named.join(stored(marks, "passage-marks"), "doc_id")), "marked-passages")
-    recurring = (found.distinct().groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                 .where("n > 1").select("passage", "first_doc", (F.col("n") < min_docs).alias("rare")))
-    shared = stored(found.join(recurring, "passage"), "shared-passages")
-    is_first = F.col("doc_id") == F.col("first_doc")
-    pairs = shared.where(F.col("rare") & ~is_first).select(F.col("first_doc").alias("a"), F.col("doc_id").alias("b")).distinct()
-    copies = stored(similar(stored(pairs, "passage-pairs"), named, COPY_PERCENT), "passage-copies")
-    in_copy = F.col("rare") & (F.col("first_doc") == F.col("a")) & (F.col("doc_id") == F.col("b"))
-    cuts = (shared.join(copies, in_copy, "left_anti").groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.collect_set(F.when(~is_first, F.col("passage"))).alias("_repeated"),
-                 F.collect_set(F.when(is_first, F.col("passage"))).alias("_first")).where(F.size("_repeated") > 0))
+    with Scratch() as scratch:
+        with Scratch() as early:
+            placed = early.stored(document_anchors(named), "passage-anchors")
+            common = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+            marks = placed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
+            found = early.stored(marked_passages(named.join(early.stored(marks, "passage-marks"), "doc_id")), "marked-passages")
+            recurring = (found.distinct().groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
+                         .where("n > 1").select("passage", "first_doc", (F.col("n") < min_docs).alias("rare")))
+            shared = scratch.stored(found.join(recurring, "passage"), "shared-passages")
+        is_first = F.col("doc_id") == F.col("first_doc")
+        pairs = shared.where(F.col("rare") & ~is_first).select(F.col("first_doc").alias("a"), F.col("doc_id").alias("b")).distinct()
+        copies = scratch.stored(similar(scratch.stored(pairs, "passage-pairs"), named, COPY_PERCENT, scratch.stored), "passage-copies")
+        in_copy = F.col("rare") & (F.col("first_doc") == F.col("a")) & (F.col("doc_id") == F.col("b"))
+        cuts = (shared.join(copies, in_copy, "left_anti").groupBy(F.col("doc_id").alias("_doc"))
+                .agg(F.collect_set(F.when(~is_first, F.col("passage"))).alias("_repeated"),
+                     F.collect_set(F.when(is_first, F.col("passage"))).alias("_first")).where(F.size("_repeated") > 0))
+        cuts = stored(cuts, "passage-cuts")
 
     @F.pandas_udf("text string, n int")
     def rest(texts: pd.Series, repeated: pd.Series, first: pd.Series) -> pd.DataFrame:
@@ -176,7 +182,7 @@ def cut_recurring_passages(docs: DataFrame, min_docs: int = 3) -> DataFrame:
 
     others = [c for c in docs.columns if c != "n_passages"]
     affected = F.when(F.col("_doc").isNotNull(), F.col("text"))
-    joined = (docs.select(*others).join(stored(cuts, "passage-cuts"), F.col("doc_id") == F.col("_doc"), "left")
+    joined = (docs.select(*others).join(cuts, F.col("doc_id") == F.col("_doc"), "left")
               .withColumn("_rest", rest(affected, "_repeated", "_first")))
     text = F.when(F.col("_rest.n") > 0, F.col("_rest.text")).otherwise(F.col("text"))
     return joined.select(*[text.alias(c) if c == "text" else c for c in others], F.col("_rest.n").alias("n_passages"))
