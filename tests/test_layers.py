@@ -1,23 +1,54 @@
+import pytest
+
 from spreadbook.functions.text import clean_cell
 from spreadbook.plans import layers
 
 
-def test_layers_resume_by_league_and_clear_lost_rows(spark, data_dir, tmp_path):
+def rows_of(df):
+    return sorted(map(str, df.select(*sorted(df.columns)).collect()))
+
+
+def test_a_stopped_rebuild_leaves_the_old_tables_until_the_next_call_completes_it(spark, data_dir, tmp_path, monkeypatch):
     root, out = f"{data_dir}/sf0.001", str(tmp_path)
-    leagues = layers.landed_leagues(layers.Lake(spark, root))
-    first = layers.build_layers(spark, root, out, "v1", leagues[:1])
-    assert {r["sport_key"] for r in first.collect()} == {leagues[0]}
-    done = layers.finished(spark, f"{out}/v1")
-    assert len(done) == len(layers.LAYER_TABLES)
+    vdir, league, *others = f"{out}/v1", *layers.landed_leagues(layers.Lake(spark, root))
+    first = layers.build_layers(spark, root, out, "v1", [league])
+    assert {r["sport_key"] for r in first.collect()} == {league}
     layers.build_layers(spark, root, out, "v1")
-    assert layers.finished(spark, f"{out}/v1") > done
-    path = f"{out}/v1/silver/teams"
-    kept = layers.read_table(spark, path, leagues[1:]).count()
-    layers.write_table(layers.read_table(spark, path).limit(0), path, leagues[:1])
-    assert layers.read_table(spark, path, leagues[:1]).count() == 0
-    assert layers.read_table(spark, path).count() == kept > 0
-    rows = layers.query_stored(spark, root, out, "v1", leagues[1:]).collect()
-    assert rows and all(r["sport_key"] != leagues[0] for r in rows)
+    assert layers.live_builds(spark, vdir) == {league: 1, **dict.fromkeys(others, 2)}
+    before = {name: rows_of(layers.layer_table(spark, vdir, *name, [league])) for name in layers.LAYER_TABLES}
+    write, written = layers.write_table, []
+
+    def stop_at_teams(df, path, leagues):
+        if "/teams/" in path:
+            raise OSError("stopped")
+        written.append(path)
+        # What landed since the first build: here, no event at all.
+        write(df.limit(0) if "/events/" in path else df, path, leagues)
+
+    monkeypatch.setattr(layers, "write_table", stop_at_teams)
+    with pytest.raises(OSError, match="stopped"):
+        layers.build_layers(spark, root, out, "v1", [league], rebuild=True)
+    assert all(rows_of(layers.layer_table(spark, vdir, *name, [league])) == rows for name, rows in before.items())
+    again = []
+    monkeypatch.setattr(layers, "write_table", lambda df, path, leagues: (again.append(path), write(df, path, leagues)))
+    layers.build_layers(spark, root, out, "v1", [league])
+    assert again and not set(again) & set(written)
+    assert layers.live_builds(spark, vdir) == {league: 3, **dict.fromkeys(others, 2)}
+    # The silver tables come from the stored bronze ones, which have no events.
+    assert layers.layer_table(spark, vdir, "bronze", "events", [league]).count() == 0
+    assert layers.layer_table(spark, vdir, "silver", "event_odds", [league]).count() == 0
+    assert rows_of(layers.layer_table(spark, vdir, "silver", "teams", [league])) == before["silver", "teams"]
+    layers.build_layers(spark, root, out, "v1", [league])
+    assert layers.live_builds(spark, vdir)[league] == 3
+
+
+def test_stored_queries_come_in_order_and_unknown_ones_are_errors(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    rows = layers.query_stored(spark, root, str(tmp_path), "v1").collect()
+    keys = [(r["event_start"], r["event_id"], r["team_name"]) for r in rows]
+    assert rows and keys == sorted(keys)
+    with pytest.raises(ValueError, match="unknown query"):
+        layers.query_stored(spark, root, str(tmp_path), "v1", name="nothing")
 
 
 def test_cells_decode_references_in_one_pass_and_trim_all_white_space(spark):
