@@ -1,3 +1,7 @@
+import shutil
+
+import pandas
+
 from spreadbook.plans import jobs
 from spreadbook.plans.lake import Lake
 from spreadbook.streaming import increments, streams
@@ -33,3 +37,24 @@ def test_a_repeated_step_changes_nothing_and_current_sports_keep_the_latest_pull
     assert increments.Progress(spark, base).number == 2
     pulls = lake.sports_table.groupBy("sport_key").agg({"pull_id": "count"})
     assert {r["sport_key"]: r["pulls"] for r in once} == {r[0]: r[1] for r in pulls.collect()}
+
+
+def test_one_new_page_recomputes_only_the_teams_of_its_games(spark, data_dir, tmp_path):
+    root, base = tmp_path / "landed", str(tmp_path / "form")
+    shutil.copytree(f"{data_dir}/sf0.001", root)
+    landed = pandas.read_parquet(root / "score_pages.parquet")
+    latest = landed["fetched_at"].max() + pandas.Timedelta(days=400)
+    page = landed[(landed["season"] == 2023) & (landed["http_status"] == 200)].sort_values("page_id").iloc[[0]]
+    first = increments.advance_form(spark, str(root), base, int(latest.timestamp() * 1e6)).checkpoint()
+    # The same page again, fetched later with every score of 2x read as 3x: made up for this test.
+    again = page.assign(page_id=landed["page_id"].max() + 1, fetched_at=latest + pandas.Timedelta(days=1),
+                        html=page["html"].str.replace(r">2(\d)</td>", r">3\1</td>", regex=True))
+    pandas.concat([landed, again]).astype(landed.dtypes).to_parquet(root / "score_pages.parquet", coerce_timestamps="us")
+    second = increments.advance_form(spark, str(root), base, int((latest + pandas.Timedelta(days=2)).timestamp() * 1e6)).checkpoint()
+    assert same(second, jobs.rolling_form(spark, str(root))) and not same(first, second)
+    league, code = page.iloc[0][["sport_key", "team"]]
+    merged = {tuple(r) for r in increments.MergedTable(spark, f"{base}/form", second.schema, ["sport_key", "team"]).touched(1).collect()}
+    mine = second.where((second["sport_key"] == league) & (second["team"] == code)).select("sport_key", "event_id")
+    met = {tuple(r) for r in second.join(mine, ["sport_key", "event_id"]).where("season = 2023").select("sport_key", "team").collect()}
+    assert (league, code) in merged and met <= merged and all(m[0] == league for m in merged)
+    assert len(merged) < second.select("sport_key", "team").distinct().count()
