@@ -15,7 +15,8 @@ from spreadbook.operators import bets, evaluation, games, markets, model, qualit
 from spreadbook.operators import teams as team_ops
 from spreadbook.plans.lake import Lake
 from spreadbook.session import work_root
-from spreadbook.sources import listings, odds, pages
+from spreadbook.sources import listings, odds, pages, quarantine
+from spreadbook.sources.landed import LANDED_SCHEMAS, landed_path
 
 
 # Bronze
@@ -43,6 +44,16 @@ def quarantined_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.quarantined_pages(Lake(spark, root).landed("score_pages"))
 
 
+def quarantined_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable answers of the first load and the later one, stored with their bodies and returned without."""
+    path = f"{work_root(spark)}/quarantined-bodies-{uuid.uuid4().hex}"
+    for source in quarantine.SOURCES:
+        schema = LANDED_SCHEMAS[source]
+        landed = spark.read.schema(schema).parquet(landed_path(root, source), landed_path(root, f"later_{source}"))
+        quarantine.quarantined_bodies(source, landed).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("body")
+
+
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
     return pages.team_season_records(Lake(spark, root).scores)
 

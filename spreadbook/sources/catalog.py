@@ -1,7 +1,7 @@
 """Catalog responses: the sports list and per-league team lists.
 
-Each landed response body is a JSON array. A body that is not an array is set
-aside (quarantined) instead of producing rows.
+Each landed response body is a JSON array. A body that is not an array gives no
+rows; :mod:`spreadbook.sources.quarantine` lists those.
 """
 
 from __future__ import annotations
@@ -42,16 +42,6 @@ def ingest_participants(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_quarantine(catalog: DataFrame) -> DataFrame:
-    """Catalog responses whose body is not a JSON array."""
-    return (
-        catalog.dropDuplicates()
-        .where(~is_json_array(F.col("body")))
-        .select("pull_id", "endpoint", "sport_key", "requested_at",
-                F.lit("not_json_array").alias("reason"))
-    )
-
-
 _ATTRS = ["title", "group_name", "description", "active", "has_outrights"]
 
 
