@@ -14,27 +14,24 @@ from spreadbook.llm.queries import table, tokenizer_file
 from spreadbook.llm.storage import small_side, stored
 
 LEAST_SHARE_OF_MEDIAN = 0.5
-SCORED_SAMPLE = 10_000
 
 
-def least_language_score(docs: DataFrame, profiles: DataFrame) -> float:
-    """Half the median score of the documents with a ``lang``, taken from about 10,000 of them.
+def least_language_score(judged: DataFrame) -> float:
+    """Half the median ``score`` of all documents with a ``lang``, to four decimals of the score.
 
     Clean texts of a few words still score above it; random letters and other languages
     in the same script score below it.
     """
-    labelled = docs.where("lang is not null").select("doc_id", "text")
-    parts = 1 + labelled.count() // SCORED_SAMPLE
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
-    median = identify_language(sample, profiles).agg(F.median("score")).first()[0]
+    counts = judged.where("lang is not null").groupBy(F.round("score", 4).alias("score")).agg(F.count("*").alias("n"))
+    median = counts.agg(F.percentile("score", 0.5, F.col("n"))).first()[0]
     return LEAST_SHARE_OF_MEDIAN * (median or 0.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those far from every language that ``lang`` names."""
     profiles = stored(language_profiles(docs), "language-profiles")
-    judged = identify_language(docs, profiles)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_language_score(docs, profiles))
+    judged = stored(identify_language(docs, profiles), "judged-languages")
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_language_score(judged))
     return judged.where(known).select(docs.columns)
 
 

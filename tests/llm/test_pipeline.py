@@ -23,6 +23,13 @@ def test_only_texts_near_a_known_language_stay(spark):
     assert {r["doc_id"] for r in kept} == {i for i, _, _ in clean}
 
 
+def test_least_language_score_counts_every_document(spark):
+    # made-up scores: two in three are 0.9, and those without a language count for nothing
+    judged = spark.range(30_000).selectExpr("if(id % 3 = 0, 0.3D, 0.9D) as score", "'en' as lang")
+    unknown = spark.range(90_000).selectExpr("0.1D as score", "cast(null as string) as lang")
+    assert corpus_pipeline.least_language_score(judged.unionByName(unknown)) == 0.45
+
+
 def test_packed_sequences_hold_the_tokens(spark):
     texts = {1: "one two three", 2: "four " * 3000}
     docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], SCHEMA)
