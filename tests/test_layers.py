@@ -56,3 +56,11 @@ def test_cells_decode_references_in_one_pass_and_trim_all_white_space(spark):
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
     found = [r[0] for r in rows.orderBy("i").select(clean_cell(rows["c"])).collect()]
     assert found == ["a &lt; b", "Café éé ©", "&unknown; & co", None, None]
+
+
+def test_a_league_gets_one_file_however_many_tasks_made_its_rows(spark, tmp_path):
+    leagues = ["a", "b", "c"]
+    rows = spark.range(300, numPartitions=10).selectExpr("id", "array('a', 'b')[id % 2] as sport_key")
+    layers.write_table(rows, str(tmp_path / "table"), leagues)
+    assert [len(list((tmp_path / "table" / f"sport_key={name}").glob("*.parquet"))) for name in leagues] == [1, 1, 1]
+    assert rows_of(layers.read_table(spark, str(tmp_path / "table"))) == rows_of(rows)
