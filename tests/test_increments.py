@@ -41,7 +41,7 @@ def test_a_repeated_step_changes_nothing_and_current_sports_keep_the_latest_pull
 
 def test_one_new_page_recomputes_only_the_teams_of_its_games(spark, data_dir, tmp_path):
     root, base = tmp_path / "landed", str(tmp_path / "form")
-    shutil.copytree(f"{data_dir}/sf0.001", root)
+    shutil.copytree(f"{data_dir}/sf0.001", root, copy_function=shutil.copyfile)
     landed = pandas.read_parquet(root / "score_pages.parquet")
     latest = landed["fetched_at"].max() + pandas.Timedelta(days=400)
     page = landed[(landed["season"] == 2023) & (landed["http_status"] == 200)].sort_values("page_id").iloc[[0]]
