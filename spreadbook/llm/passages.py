@@ -82,20 +82,27 @@ def utf8(text: str) -> np.ndarray:
 
 
 def document_anchors(docs: DataFrame) -> DataFrame:
-    """The different anchors of each document: ``doc_id``, ``anchor``."""
+    """The anchors of each document with their blocks: ``doc_id``, ``anchor``, ``block``."""
     def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            own = [long_text_anchors(text) for text in frame["text"]]
+            own = [anchor_blocks(text) for text in frame["text"]]
+            rows = np.concatenate([np.empty((0, 2), np.int64), *own])
             yield pd.DataFrame({"doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(a) for a in own]),
-                                "anchor": np.concatenate([np.empty(0, np.int64), *own])})
+                                "anchor": rows[:, 0], "block": rows[:, 1]})
         release_memory()
 
-    return docs.mapInPandas(found, "doc_id long, anchor long")
+    return docs.mapInPandas(found, "doc_id long, anchor long, block long")
 
 
-def long_text_anchors(text: str) -> np.ndarray:
+def anchor_blocks(text: str) -> np.ndarray:
+    """One row for each run of passages with the same anchor: the anchor, and a hash of all words of the run."""
     hashes = words(utf8(text))[2]
-    return np.unique(anchors(hashes)).view(np.int64) if len(hashes) >= PASSAGE_WORDS else np.empty(0, np.int64)
+    if len(hashes) < PASSAGE_WORDS:
+        return np.empty((0, 2), np.int64)
+    own = anchors(hashes)
+    edges = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))
+    blocks = range_hashes(hashes, edges[:-1], edges[1:] - 1 + PASSAGE_WORDS)
+    return np.stack([own[edges[:-1]], blocks], axis=1).view(np.int64)
 
 
 def marked_passages(docs: DataFrame) -> DataFrame:
@@ -114,9 +121,9 @@ def marked_passages(docs: DataFrame) -> DataFrame:
 
 
 def covered(passages: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Whether each word is part of a passage in ``chosen``."""
-    change = np.zeros(len(passages) + PASSAGE_WORDS, np.int64)
-    at = np.flatnonzero(np.isin(passages, chosen))
+    """Whether each word is part of a passage in ``chosen``; ``passages`` has a row of hashes and one of anchors."""
+    change = np.zeros(passages.shape[1] + PASSAGE_WORDS, np.int64)
+    at = np.flatnonzero(np.isin(passages, chosen).any(axis=0))
     change[at] += 1
     change[at + PASSAGE_WORDS] -= 1
     return np.cumsum(change)[:-1] > 0
@@ -125,13 +132,14 @@ def covered(passages: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def without_passages(text: str, repeated: np.ndarray, first: np.ndarray) -> tuple[str, int]:
     """``text`` without the words of ``repeated`` passages that no ``first`` one holds, and the number of cuts.
 
+    Both hold hashes of passages, or anchors that stand for all passages with that anchor.
     Of the white space around a cut, the side with a line break stays, else the left one.
     """
     data = utf8(text)
     starts, ends, hashes = words(data)
     if len(hashes) < PASSAGE_WORDS:
         return text, 0
-    passages = runs_of(hashes, PASSAGE_WORDS).view(np.int64)
+    passages = np.stack([runs_of(hashes, PASSAGE_WORDS), anchors(hashes)]).view(np.int64)
     gone = covered(passages, repeated) & ~covered(passages, first)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
     raw, kept, at = data.tobytes(), [], 0
@@ -155,14 +163,22 @@ def cut_recurring_passages(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     scraps. ``docs`` is read several times, so it should
     be a stored table. Null texts stay null; rows without ``doc_id`` stay whole; rows that
     repeat a ``doc_id`` count as one document.
+
+    Where the same words surround an anchor in all of its documents, these share all of its
+    passages, so one row for the anchor stands for them. Only the passages of other
+    anchors are compared one by one.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     with Scratch() as scratch:
         with Scratch() as early:
             placed = early.stored(document_anchors(named), "passage-anchors")
-            common = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-            marks = placed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
-            found = early.stored(marked_passages(named.join(early.stored(marks, "passage-marks"), "doc_id")), "marked-passages")
+            common = (placed.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("block") == F.max("block")).alias("whole"))
+                      .where("shared").select("anchor", "whole"))
+            common = early.stored(placed.join(common, "anchor").select("doc_id", "anchor", "whole"), "shared-anchors")
+            marks = common.where("not whole").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
+            single = marked_passages(named.join(early.stored(marks, "passage-marks"), "doc_id"))
+            whole = common.where("whole").select("doc_id", F.col("anchor").alias("passage"))
+            found = early.stored(single.unionByName(whole), "marked-passages")
             recurring = (found.distinct().groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
                          .where("n > 1").select("passage", "first_doc", (F.col("n") < min_docs).alias("rare")))
             shared = scratch.stored(found.join(recurring, "passage"), "shared-passages")

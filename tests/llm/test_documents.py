@@ -13,6 +13,8 @@ from spreadbook.llm.language_id import identify_language, language_profiles
 from spreadbook.llm.line_dedup import drop_recurring_lines
 from spreadbook.llm.near_duplicates import near_duplicates
 from spreadbook.llm.packing import byte_encoder, pack, place, tokenised_pieces
+from spreadbook.llm.passages import anchor_blocks, cut_recurring_passages
+from spreadbook.llm.storage import stored
 from spreadbook.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, component_id string, n_tokens string"
@@ -173,6 +175,45 @@ def test_long_lines_go_from_the_second_document_on_but_not_from_near_copies(spar
     assert found == {**dict(rows), 1: f"{short}\n{own[1]}"}
 
 
+def test_passage_cuts_equal_a_word_by_word_comparison(spark):
+    shared = [[f"s{i}w{at}" for at in range(130)] for i in range(4)]
+    texts, holders = {}, {}
+    for i in range(40):
+        start, part = RANDOM.randrange(60), list(RANDOM.choice(shared))
+        part[RANDOM.randrange(130)] = f"edit{i % 3}"
+        texts[i] = [f"d{i}w{at}" for at in range(60)] + part[start:start + 70] + RANDOM.choice(shared)[:55]
+        for at in range(len(texts[i]) - 49):
+            holders.setdefault(tuple(texts[i][at:at + 50]), set()).add(i)
+    expected = {}
+    for i, text in texts.items():
+        first, later = set(), set()
+        for at in range(len(text) - 49):
+            found = holders[tuple(text[at:at + 50])]
+            if len(found) > 1:
+                (first if min(found) == i else later).update(range(at, at + 50))
+        expected[i] = [word for at, word in enumerate(text) if at in first or at not in later]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"].split() for r in cut_recurring_passages(docs, min_docs=2).collect()} == expected
+
+
+def test_words_around_an_anchor_that_all_documents_share_are_compared_once():
+    passage = prose(300)
+    alone, inside = anchor_blocks(passage), anchor_blocks(f"{prose(80)} {passage} {prose(80)}")
+    common = {tuple(row) for row in alone} & {tuple(row) for row in inside}
+    assert len(alone) < 40 and len(common) >= len(alone) - 2
+
+
+def test_stored_tables_pass_long_texts_in_small_batches(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield frame.assign(id=len(frame))[:1]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = stored(spark.range(0, 5000, 1, 1).mapInPandas(sizes, "id long"), "batch-sizes")
+    assert [r["id"] for r in found.collect()] == [1000] * 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "abcdefg", "bb": "defghijk"}
     text = lambda lang, n: " ".join("".join(RANDOM.choices(letters[lang], k=4)) for _ in range(n))
