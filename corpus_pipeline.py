@@ -30,9 +30,12 @@ def least_language_score(judged: DataFrame) -> float:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those far from every language that ``lang`` names."""
     profiles = stored(language_profiles(docs), "language-profiles")
-    judged = stored(identify_language(docs, profiles), "judged-languages")
+    text = F.xxhash64("text")
+    judged = identify_language(docs.select("text", "lang"), profiles).select(text.alias("_text"), "lang", "lang_pred", "score")
+    judged = stored(judged, "judged-languages")
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_language_score(judged))
-    return judged.where(known).select(docs.columns)
+    rejected = stored(judged.where(~known).select("_text").distinct(), "rejected-texts")
+    return docs.join(small_side(rejected), text == F.col("_text"), "left_anti")
 
 
 def cut_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +53,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     repeated = small_side(stored(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows"))
-    once = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    rows = stored(rows.join(repeated, "_row", "left_anti").unionByName(once), "distinct-rows")
+    once = stored(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]), "rows-once")
+    rows = rows.join(repeated, "_row", "left_anti").unionByName(once)
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spreadbook.llm.batches import bounded_runs, release_memory
 
 PROFILE_SIZE = 400
+COUNTED_CHARS = 1 << 18  # each takes about 100 bytes while its n-grams are counted
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -54,7 +55,7 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
         for frame in frames:
             for language, texts in frame.groupby("lang")["text"]:
                 texts = list(texts)
-                for run in bounded_runs(texts):
+                for run in bounded_runs(texts, COUNTED_CHARS):
                     found = np.unique(np.concatenate([grams(t) for t in texts[run]]), return_counts=True)
                     totals[language] = added(totals[language], found) if language in totals else found
         for language, (codes, counts) in totals.items():

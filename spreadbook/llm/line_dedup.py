@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.llm.batches import release_memory
 from spreadbook.llm.passages import cut_recurring_passages
 from spreadbook.llm.storage import Scratch, small_side, stored
 
@@ -43,6 +44,7 @@ def lines_in_tree(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
                         leaf = signed_hash(f"{len(tokens)} {' '.join(tokens[:depth])}")
                         rows.append((doc_id, at, leaf, signed_hash(" ".join(tokens))))
             yield pd.DataFrame(rows, columns=["doc_id", "at", "leaf", "line"])
+        release_memory()
 
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     return named.mapInPandas(placed, "doc_id long, at int, leaf long, line long")
