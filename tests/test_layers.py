@@ -64,3 +64,10 @@ def test_a_league_gets_one_file_however_many_tasks_made_its_rows(spark, tmp_path
     layers.write_table(rows, str(tmp_path / "table"), leagues)
     assert [len(list((tmp_path / "table" / f"sport_key={name}").glob("*.parquet"))) for name in leagues] == [1, 1, 1]
     assert rows_of(layers.read_table(spark, str(tmp_path / "table"))) == rows_of(rows)
+
+
+def test_a_build_stores_each_table_once(spark, data_dir, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(layers.Lake, "keep", lambda lake, df: kept.append(lake.materialize) or df)
+    layers.build_layers(spark, f"{data_dir}/sf0.001", str(tmp_path), "v1")
+    assert kept and not any(kept)
