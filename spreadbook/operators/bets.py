@@ -38,7 +38,10 @@ def bet_records(matchups: DataFrame, calibration: DataFrame, cfg: LakeConfig = D
     sizes = rows.groupBy("sport_key").count()
     small = F.broadcast(sizes.where(F.col("count") <= local_rows).select("sport_key"))
     schema = "sport_key string, week int, mean array<double>, scale array<double>, theta array<double>"
-    models = rows.join(small, "sport_key", "left_semi").groupBy("sport_key").applyInPandas(_weekly_fits, schema)
+    # refits take long for the size of their rows, so leagues are dealt to all cores by number, not by size
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.join(small, "sport_key", "left_semi").repartition(tasks, "sport_key")
+    models = dealt.groupBy("sport_key").applyInPandas(_weekly_fits, schema)
     if sizes.where(F.col("count") > local_rows).count():
         models = models.unionByName(_fits_by_passes(rows.join(small, "sport_key", "left_anti"), d))
     models = models.checkpoint(eager=True)

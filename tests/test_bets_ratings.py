@@ -1,7 +1,9 @@
 """Bet records, their backtest and power ratings on seasons made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spreadbook.config import DEFAULT_CONFIG as CFG
@@ -52,6 +54,20 @@ def test_a_games_own_result_never_changes_its_record(spark):
     assert any(abs(one[e] - other[e]) > 1e-4 for e in one)
 
 
+def test_leagues_are_refitted_by_several_tasks(spark, monkeypatch):
+    def task_number(league):
+        at = [float(TaskContext.get().partitionId())]
+        return pd.DataFrame({"sport_key": league["sport_key"].iloc[0], "week": league["week"].unique(),
+                             "mean": [[0.0] * 8], "scale": [[1.0] * 8], "theta": [[0.0] * 8 + at]}, index=[0])
+
+    monkeypatch.setattr(bets, "_weekly_fits", task_number)
+    leagues = spark.range(12).select(F.concat(F.lit("lg"), "id").alias("sport_key"))
+    matchups = season(spark, n=40)[0].where("season = 2024 and week_no = '1'").drop("sport_key").crossJoin(leagues)
+    calibration = leagues.selectExpr("sport_key", "0.1D best_c", "-1D a", "0D b")
+    found = bets.bet_records(matchups, calibration).select("sport_key", "margin").distinct().collect()
+    assert len(found) == 12 and len({r["margin"] for r in found}) > 3
+
+
 def test_backtest_of_a_hand_computed_season(spark):
     # week, output, spread, odds, away spread, away odds, home score, away score
     rows = [(1, 0.6, -3.0, 2.0, 3.0, 1.8, 24, 20),    # home bet, wins 1.0
